@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import parse
-from courtline.operators import cleaning
+from courtline.operators import cleaning, consistency, injuries, odds, ordering, profiles
 from courtline.plans import ingest
-from courtline.sources import raw_logs
-from courtline.sources.tables import read_table
+from courtline.sources import feeds, raw_logs, sinks
+from courtline.sources.tables import job_dir, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +113,231 @@ def clean_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all raw lines into the stored game-log table and its rejects; return the table."""
     stored = ingest.build_game_logs(spark, _lines(spark, data_dir))
     return stored.logs.select(*CLEAN_COLUMNS)
+
+
+# ---------------------------------------------------------------- history and profiles
+
+def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the last scrape batch to the history of all earlier batches and store it."""
+    lines = _lines(spark, data_dir)
+    last = lines.agg(F.max("batch_file").alias("_last"))
+    earlier = lines.join(last, F.col("batch_file") < F.col("_last"), "left_semi")
+    latest = lines.join(last, F.col("batch_file") == F.col("_last"), "left_semi")
+    stored = ingest.build_game_logs(spark, earlier)
+    batch = cleaning.clean_game_logs(latest)[0]
+    appended = ingest.append_batch(spark, stored, batch)
+    return appended.select("player", "date", "pts", "team")
+
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the cleaned game logs as headed CSV and return the rows read back."""
+    out = job_dir(spark, "csv_export")
+    logs = game_logs(spark, data_dir)
+    sinks.write_csv(logs, out)
+    return sinks.read_csv(spark, out, logs.schema).select("player", "date", "pts")
+
+
+def latest_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's team and position in their newest game."""
+    return profiles.latest_team(game_logs(spark, data_dir))
+
+
+def _overridden_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.position_override(game_logs(spark, data_dir),
+                                      read_table(spark, data_dir, "position_overrides"))
+
+
+def position_override(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game logs with curated positions for the listed players."""
+    return _overridden_logs(spark, data_dir).select("player", "date", "pos")
+
+
+def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-player profile (latest team and position, 15-game means); the table is stored."""
+    out = job_dir(spark, "profiles")
+    profiles.player_profiles(_overridden_logs(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out).select("player", "team", "pos", "avg_pts", "avg_trb", "avg_p_r_a")
+
+
+def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes and plus-minus over each player's last 10 games."""
+    return profiles.recent_form(game_logs(spark, data_dir))
+
+
+def consistency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample deviation and cv per market, player and team over the last 20 games."""
+    return consistency.consistency_stats(game_logs(spark, data_dir))
+
+
+def most_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 400 most consistent player-team rows per market."""
+    return consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir)))
+
+
+def consistency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's 0-based rank in a market's consistency list."""
+    return consistency.consistency_rank(
+        consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir))))
+
+
+# ---------------------------------------------------------------- odds
+
+def _quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.odds_flatten(read_table(spark, data_dir, "odds_payloads"))
+
+
+def odds_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quote row per bookmaker and outcome of every odds payload."""
+    return _quotes(spark, data_dir).select(
+        "payload_seq", "book_pos", "outcome_pos", "game_id", "market_key", "bookmaker",
+        "description", "side", "point", "price")
+
+
+def feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All quotes of all payloads in arrival order, duplicates kept, numbered from 1."""
+    q = _quotes(spark, data_dir).select("payload_seq", "book_pos", "outcome_pos",
+                                        "description", "price")
+    return ordering.sequence_number(q, odds.QUOTE_KEY).select(
+        "seq", "payload_seq", "description", "price")
+
+
+def _coded_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.code_lookup(_quotes(spark, data_dir), read_table(spark, data_dir, "teams"))
+
+
+def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with the market as a stat column and team names as codes."""
+    return _coded_quotes(spark, data_dir).select(
+        "payload_seq", "book_pos", "outcome_pos", "market", "home_code", "away_code")
+
+
+def name_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes with alias spellings of player names replaced by the canonical one."""
+    q = _quotes(spark, data_dir).withColumnRenamed("description", "player")
+    return odds.name_alias(q, read_table(spark, data_dir, "name_aliases")).select(
+        "payload_seq", "book_pos", "outcome_pos", "player")
+
+
+def _pivoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    q = _coded_quotes(spark, data_dir).withColumnRenamed("description", "player")
+    return odds.quote_pivot(odds.name_alias(q, read_table(spark, data_dir, "name_aliases")))
+
+
+def quote_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prop per bookmaker, market, game and player with its line and both prices."""
+    return _pivoted(spark, data_dir).select(
+        "bookmaker", "market", "game_id", "player", "line", "over", "under")
+
+
+def _matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.prop_matchup(_pivoted(spark, data_dir),
+                             profiles.latest_team(game_logs(spark, data_dir)))
+
+
+def prop_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Props with the player's team, opponent, home/away flag and a mismatch flag."""
+    return _matchups(spark, data_dir).select(
+        "bookmaker", "market", "game_id", "player", "team", "opp",
+        F.col("hoa").cast("int").alias("hoa"), "team_mismatch")
+
+
+def _props(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.prepare_props(_quotes(spark, data_dir), read_table(spark, data_dir, "teams"),
+                              read_table(spark, data_dir, "name_aliases"),
+                              profiles.latest_team(game_logs(spark, data_dir)))
+
+
+def prepare_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Props from landed odds payloads; unparsable payloads are written to a quarantine table."""
+    out = job_dir(spark, "prepare_props")
+    feeds.odds_quarantine(read_table(spark, data_dir, "odds_payloads")).write.parquet(
+        f"{out}/quarantine")
+    _props(spark, data_dir).write.parquet(f"{out}/props")
+    return spark.read.parquet(f"{out}/props")
+
+
+def valid_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prop with the reason it cannot be used, NULL when usable."""
+    return odds.valid_props(_props(spark, data_dir)).select(
+        "bookmaker", "game_id", "player", "market", "reject_reason")
+
+
+def keyed_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write props nested under their bookmaker as JSON documents and read them back."""
+    out = job_dir(spark, "props_json")
+    props = _props(spark, data_dir)
+    sinks.write_keyed_json(props, "bookmaker", out, chunk=["game_id"])
+    back = sinks.read_keyed_json(spark, out, "bookmaker", props.schema)
+    return back.select("bookmaker", "game_id", "player", "market", "line")
+
+
+def slate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game ids of the last slate day that start by its cutoff."""
+    return feeds.slate_events(read_table(spark, data_dir, "game_events"))
+
+
+# ---------------------------------------------------------------- injuries
+
+def _injury_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "injury_reports")
+
+
+def keyed_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each element of each injury payload as a flat row."""
+    return feeds.injury_feed_scan(_injury_payloads(spark, data_dir)).select(
+        "payload_seq", "pos", "player", "team", "status")
+
+
+def injury_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every injury payload flattened into player, team and status rows."""
+    return feeds.injury_feed_scan(_injury_payloads(spark, data_dir))
+
+
+def injury_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest injury report, one row per player; writes it nested by team and the quarantine."""
+    out = job_dir(spark, "injuries")
+    payloads = _injury_payloads(spark, data_dir)
+    aliases = read_table(spark, data_dir, "name_aliases")
+    feeds.injury_quarantine(payloads).write.parquet(f"{out}/quarantine")
+    sinks.write_keyed_json(injuries.injuries_by_team(payloads, aliases)
+                           .select("team", F.inline("entries")), "team", f"{out}/by_team")
+    injuries.injury_report_load(payloads, aliases).write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def injuries_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest report grouped by team, players in feed order."""
+    return injuries.injuries_by_team(_injury_payloads(spark, data_dir),
+                                     read_table(spark, data_dir, "name_aliases"))
+
+
+def injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current injury status per player."""
+    return injuries.injury_status(_injury_payloads(spark, data_dir),
+                                  read_table(spark, data_dir, "name_aliases"))
+
+
+# ---------------------------------------------------------------- screening
+
+def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prop, how many of the player's last 10 games reached the lowered line."""
+    return consistency.hit_count(_props(spark, data_dir), game_logs(spark, data_dir))
+
+
+def eligible(spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
+             props: DataFrame | None = None) -> DataFrame:
+    """Eligible props; `logs` and `props` may be passed in when already computed."""
+    logs = logs if logs is not None else game_logs(spark, data_dir)
+    props = props if props is not None else _props(spark, data_dir)
+    aliases = read_table(spark, data_dir, "name_aliases")
+    return consistency.eligible_props(
+        odds.valid_props(props),
+        consistency.hit_count(props, logs),
+        consistency.most_consistent(consistency.consistency_stats(logs)),
+        injuries.injury_status(_injury_payloads(spark, data_dir), aliases),
+        read_table(spark, data_dir, "banned_players"))
+
+
+def eligible_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Props on consistent, healthy, allowed players who cleared the lowered line 7+ of 10 times."""
+    return eligible(spark, data_dir)
