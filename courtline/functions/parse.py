@@ -108,3 +108,8 @@ def null_safe_sum(*cols) -> Column:
     for c in cols[1:]:
         out = F.try_add(out, _col(c))
     return out
+
+
+def utc_instant(c) -> Column:
+    """A UTC wall-clock `timestamp_ntz` as a `timestamp` instant, whatever the session zone."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(c)).cast("timestamp")

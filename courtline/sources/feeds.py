@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.functions.parse import utc_instant
+
 OUTCOME = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("description", T.StringType()),
@@ -155,13 +157,14 @@ def boxscore_flatten(payloads: DataFrame) -> DataFrame:
 
 
 def game_day(ts, hours: int = 6):
-    """The slate day of a time: the date of the time minus `hours`."""
+    """The slate day of a UTC wall-clock time: the date of the time minus `hours`."""
     return F.to_date(ts - F.make_dt_interval(F.lit(0), F.lit(hours)))
 
 
 def slate_cutoff(day, hour: int = 5):
-    """`hour`:00 on the calendar day after the slate day."""
-    return F.to_timestamp(F.date_add(day, 1)) + F.make_dt_interval(F.lit(0), F.lit(hour))
+    """`hour`:00 (UTC wall clock) on the calendar day after the slate day."""
+    return (F.date_add(day, 1).cast("timestamp_ntz")
+            + F.make_dt_interval(F.lit(0), F.lit(hour)))
 
 
 def slate_events(events: DataFrame, day=None, hours: int = 6, cutoff_hour: int = 5) -> DataFrame:
@@ -176,4 +179,4 @@ def slate_events(events: DataFrame, day=None, hours: int = 6, cutoff_hour: int =
     else:
         e = e.filter(F.col("_day") == F.lit(day).cast("date"))
     return (e.filter(F.col("commence_time") <= slate_cutoff(F.col("_day"), cutoff_hour))
-            .select("event_id", "commence_time"))
+            .select("event_id", utc_instant("commence_time").alias("commence_time")))
