@@ -8,14 +8,18 @@ whose output is a stored table write it under the shared folder named by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import parse
-from courtline.operators import cleaning, consistency, injuries, odds, ordering, profiles
+from courtline.operators import (
+    cleaning, consistency, context, forecast, injuries, odds, ordering, picks, profiles, reports,
+    rotation, similarity,
+)
 from courtline.plans import ingest
+from courtline.plans.slate import Slate
 from courtline.sources import feeds, raw_logs, sinks
-from courtline.sources.tables import job_dir, read_table
+from courtline.sources.tables import job_dir, read_table, store
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,3 +345,308 @@ def eligible(spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
 def eligible_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """Props on consistent, healthy, allowed players who cleared the lowered line 7+ of 10 times."""
     return eligible(spark, data_dir)
+
+
+# ---------------------------------------------------------------- game context
+
+def _context_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Slate(spark, data_dir).logs
+
+
+def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (date, team, opp) game sides of the cleaned logs."""
+    return context.distinct_games(game_logs(spark, data_dir))
+
+
+def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (team, player) pairs of the cleaned logs."""
+    return context.team_rosters(game_logs(spark, data_dir))
+
+
+def roster_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rostered player of both teams of each game side, absentees at zero."""
+    return context.roster_zero_fill(game_logs(spark, data_dir))
+
+
+def _game_stats(spark: SparkSession, logs: DataFrame) -> DataFrame:
+    return store(spark, context.game_stat_maps(context.roster_zero_fill(logs)), "game_stats")
+
+
+def game_stat_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored game-stats table: player -> value maps per game side."""
+    return _game_stats(spark, _context_logs(spark, data_dir)).select(
+        "date", "team", "opp", "teammates_points", "opponents_blocks")
+
+
+def roster_contains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(player, date, team, opp) of every game side whose teammates map lists the player."""
+    return context.roster_contains(_game_stats(spark, _context_logs(spark, data_dir)))
+
+
+def position_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out position sums of teammates and opponents per player and game."""
+    return Slate(spark, data_dir).totals.select(
+        "player", "date", "teammates_points_G", "teammates_points_F", "opponents_blocks_C")
+
+
+def map_to_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same position sums read from the stored per-game player maps."""
+    s = Slate(spark, data_dir)
+    return context.map_to_columns(_game_stats(spark, s.logs), s.logs, s.profiles).select(
+        "player", "date", "teammates_points_G")
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per player, date and market with the market value as label."""
+    return Slate(spark, data_dir).training().select(
+        "player", "date", "market", "mp", "plus_minus", "label")
+
+
+# ---------------------------------------------------------------- similar games
+
+def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ft_percent and bpm with NULLs filled by the player's mean, then 0."""
+    logs = game_logs(spark, data_dir)
+    return similarity.mean_impute(logs.select("player", "date", "ft_percent", "bpm"),
+                                  ["ft_percent", "bpm"])
+
+
+def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """pts and mp imputed, then scaled to 0..1 within each player."""
+    logs = game_logs(spark, data_dir).select("player", "date", "pts", "mp")
+    return similarity.minmax_scale(similarity.mean_impute(logs, ["pts", "mp"]), ["pts", "mp"])
+
+
+def recency_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """exp(0.0025 * (days_since - the player's latest days_since)) per game row."""
+    logs = game_logs(spark, data_dir)
+    latest = F.max("days_since").over(Window.partitionBy("player"))
+    return logs.select("player", "date",
+                       similarity.recency_weight(F.col("days_since"), latest).alias("weight"))
+
+
+def sample_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 - exp(-0.01 * days_since) per game row."""
+    return game_logs(spark, data_dir).select(
+        "player", "date", similarity.sample_weight(F.col("days_since")).alias("weight"))
+
+
+def _prop_requests(s: Slate) -> DataFrame:
+    """Distinct (player, opp, stat) of every prop: the player's games against its opponent."""
+    return s.props.select("player", "opp", F.col("market").alias("stat")).distinct()
+
+
+def centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance of each of the player's games to the centroid of their games against the
+    prop's opponent, per prop request."""
+    s = Slate(spark, data_dir)
+    return similarity.centroid_distance(s.logs, _prop_requests(s))
+
+
+def nearest_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 games nearest to each prop request's centroid."""
+    s = Slate(spark, data_dir)
+    return similarity.nearest_games(similarity.centroid_distance(s.logs, _prop_requests(s)))
+
+
+def similar_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean target of the 10 most similar games per prop request; NULL if never met."""
+    s = Slate(spark, data_dir)
+    return similarity.similar_game_forecast(s.logs, _prop_requests(s))
+
+
+# ---------------------------------------------------------------- serving context
+
+def matchup_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast requests for both rosters of every prop matchup."""
+    s = Slate(spark, data_dir)
+    return s.roster_requests(s.props)
+
+
+def injury_adjusted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster forecasts of every prop matchup with profile fallback and injuries applied."""
+    s = Slate(spark, data_dir)
+    return s.adjusted(s.props)
+
+
+def position_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prop matchup, mean adjusted forecasts by position for the nine fields."""
+    s = Slate(spark, data_dir)
+    return s.position_means(s.props)
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One feature row per prop (player, market, game)."""
+    s = Slate(spark, data_dir)
+    return s.serving(s.props)
+
+
+def player_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game rows of players with props against one of their prop opponents."""
+    s = Slate(spark, data_dir)
+    pairs = s.props.select("player", "opp").distinct()
+    return s.logs.join(pairs, ["player", "opp"], "left_semi").select("player", "date", "opp", "pts")
+
+
+def top_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prop, the top 8 teammates and top 8 opponents by mean minutes."""
+    s = Slate(spark, data_dir)
+    props = s.props.select("player", "game_id", "team", "opp").distinct()
+    return rotation.top_rotation(props, s.logs, profiles.latest_team(s.overridden_logs))
+
+
+# ---------------------------------------------------------------- models
+
+def _split_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.holdout_split(Slate(spark, data_dir).training())
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of each (player, market)'s training rows."""
+    return _split_training(spark, data_dir).select("player", "date", "market", "is_test")
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """mp z-scored per (player, market) with the training rows' mean and population sd."""
+    return forecast.standard_scale(_split_training(spark, data_dir), ["mp"]).select(
+        "player", "date", "market", "mp_z")
+
+
+def one_hot_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent one-hot over each (player, market)'s sorted training opponents."""
+    return forecast.one_hot_opponent(_split_training(spark, data_dir)).select(
+        "player", "date", "market", "opp_vec")
+
+
+def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE and MAE of the boosted model's held-out predictions per (player, market)."""
+    return forecast.holdout_error(Slate(spark, data_dir).predictions("boosted"))
+
+
+def _latest_game(spark: SparkSession, data_dir: str, per_game: DataFrame) -> DataFrame:
+    """Per (player, market), the forecast for the prop game that starts last."""
+    events = read_table(spark, data_dir, "game_events").select(
+        F.col("event_id").alias("game_id"), "commence_time")
+    w = Window.partitionBy("player", "market").orderBy(F.col("commence_time").desc_nulls_last(),
+                                                       F.col("game_id").desc())
+    return (per_game.join(events, "game_id", "left")
+            .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
+            .select("player", "market", "predicted", "error"))
+
+
+def _forecasts(spark: SparkSession, data_dir: str, learner: str, s: Slate | None = None,
+               **params) -> DataFrame:
+    """Per (player, market, game_id) forecasts of a learner, with its error convention."""
+    s = s or Slate(spark, data_dir)
+    if learner == "boosted":
+        return forecast.forecasts(s.predictions("boosted"), "rmse")
+    if learner == "forest":
+        return forecast.forecasts(s.predictions("forest"), "mae")
+    if learner == "weighted_boosted":
+        f = forecast.forecasts(s.predictions("weighted_boosted", weight=True), "rmse")
+        return f.withColumns({"predicted": F.round("predicted", 1),
+                              "error": F.ceil("error").cast("double")})
+    if learner == "mlp":
+        f = forecast.forecasts(s.predictions("mlp", params, features=forecast.FEATURES + ["hoa"]),
+                               "rmse")
+        return f.withColumns({"predicted": forecast.round_half(F.col("predicted")),
+                              "error": forecast.round_half(F.col("error"))})
+    raise ValueError(f"unknown learner {learner}")
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted-tree forecast and holdout RMSE per eligible (player, market)."""
+    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "boosted"))
+
+
+def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random-forest forecast and holdout MAE per eligible (player, market)."""
+    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "forest"))
+
+
+def weighted_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency-weighted boosted forecast (1 dp) and ceil of its holdout RMSE."""
+    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "weighted_boosted"))
+
+
+def mlp_forecast(spark: SparkSession, data_dir: str, epochs: int = 10_000) -> DataFrame:
+    """Neural-network forecast and holdout RMSE, both to the nearest 0.5."""
+    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "mlp", epochs=epochs))
+
+
+def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and boosted forecasts of each eligible prop combined by which clears its margin."""
+    s = Slate(spark, data_dir)
+    keys = ["player", "market", "game_id"]
+    lines = s.eligible.select(*keys, "line").groupBy(*keys).agg(F.min("line").alias("line"))
+    forest = _forecasts(spark, data_dir, "forest", s).join(lines, keys)
+    boosted = _forecasts(spark, data_dir, "boosted", s)
+    voted = picks.ensemble_vote(forest, boosted, keys)
+    return _latest_game(spark, data_dir, voted)
+
+
+# ---------------------------------------------------------------- picks
+
+PICK_COLUMNS = ["bookmaker", "game_id", "player", "market", "line", "predicted", "error",
+                "score", "rank", "odds", "last_ten"]
+
+
+def _scored(s: Slate, learner: str = "boosted") -> DataFrame:
+    """Eligible props with their forecast and the slate day of their game."""
+    f = _forecasts(s.spark, s.data_dir, learner, s)
+    days = s.table("game_events").select(
+        F.col("event_id").alias("game_id"), feeds.game_day(F.col("commence_time")).alias("game_day"))
+    return s.eligible.join(f, ["player", "market", "game_id"]).join(days, "game_id", "left")
+
+
+def edge_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible props whose boosted forecast clears the line, with their edge score."""
+    return picks.edge_score(_scored(Slate(spark, data_dir))).select(
+        "bookmaker", "game_id", "player", "market", "score")
+
+
+def _daily_picks(s: Slate) -> DataFrame:
+    return picks.pick_record(picks.edge_score(_scored(s)))
+
+
+def daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored picks of all props; written as JSON per bookmaker, with both reports."""
+    s = Slate(spark, data_dir)
+    stored = store(spark, _daily_picks(s), "picks")
+    out = job_dir(spark, "pick_reports")
+    sinks.write_keyed_json(stored.select("bookmaker", "player", "game", "market", "line", "bet",
+                                         "odds", "last_ten_val", "last_ten", "game_id"),
+                           "bookmaker", f"{out}/json", chunk=["game_id"])
+    reports.write_reports(reports.latest_day(stored), out)
+    return stored.select(*PICK_COLUMNS)
+
+
+def best_pick_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best-scoring pick per bookmaker and player."""
+    return picks.best_pick_per_player(_daily_picks(Slate(spark, data_dir))).select(
+        "bookmaker", "player", "market", "score")
+
+
+def _report_day(stored_picks: DataFrame) -> DataFrame:
+    """Each bookmaker's picks of its latest pick day (a report covers one slate)."""
+    return reports.latest_day(stored_picks)
+
+
+def pick_table_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None) -> DataFrame:
+    """One bookmaker's picks of its latest slate as the nine-column table, written as CSV."""
+    stored = store(spark, _daily_picks(Slate(spark, data_dir)), "picks")
+    book = bookmaker or reports.first_bookmaker(stored)
+    table = picks.pick_table(_report_day(stored), book)
+    out = job_dir(spark, "pick_table")
+    sinks.write_csv(table.coalesce(1), out)
+    return table.select("Player", "Market", "Predicted", "Buffer", "Line")
+
+
+def pick_text_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None) -> DataFrame:
+    """One bookmaker's picks of its latest slate as text lines, written as a text file."""
+    stored = store(spark, _daily_picks(Slate(spark, data_dir)), "picks")
+    book = bookmaker or reports.first_bookmaker(stored)
+    lines = picks.pick_text(_report_day(stored), book)
+    out = job_dir(spark, "pick_text")
+    lines.select("text").coalesce(1).write.text(out)
+    return lines

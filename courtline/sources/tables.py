@@ -34,3 +34,15 @@ def shared_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of a job under the shared root."""
     return f"{shared_root(spark)}/courtline/{job}/{uuid.uuid4().hex}"
+
+
+def store(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write `df` as Parquet to a new folder under the shared root and read it back.
+
+    Reading the written table back cuts the lineage, so later stages and
+    retries after a lost executor start from the stored files instead of
+    recomputing the whole plan.
+    """
+    path = job_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
