@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from courtline.functions import parse
 from courtline.operators import (
     cleaning, consistency, context, forecast, injuries, odds, ordering, picks, profiles, reports,
-    rotation, similarity,
+    rotation, settlement, similarity,
 )
 from courtline.plans import ingest
 from courtline.plans.slate import Slate
-from courtline.sources import feeds, raw_logs, sinks
+from courtline.sources import feeds, pages, raw_logs, sinks
+from courtline.streaming import live
 from courtline.sources.tables import job_dir, read_table, store
 
 
@@ -650,3 +651,54 @@ def pick_text_report(spark: SparkSession, data_dir: str, bookmaker: str | None =
     out = job_dir(spark, "pick_text")
     lines.select("text").coalesce(1).write.text(out)
     return lines
+
+
+# ---------------------------------------------------------------- live settlement
+
+def _live_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "live_box_payloads")
+
+
+def boxscore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per athlete of every live box-score snapshot."""
+    return feeds.boxscore_flatten(_live_payloads(spark, data_dir)).select(
+        "payload_seq", "team_pos", "athlete_pos", "team", "player", "stats")
+
+
+def game_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Game day (label forms) and slate cutoff of every live snapshot."""
+    return settlement.snapshot_days(_live_payloads(spark, data_dir),
+                                    read_table(spark, data_dir, "game_events"))
+
+
+def label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled live stats of every athlete row, with threes made and the four sums."""
+    athletes = feeds.boxscore_flatten(_live_payloads(spark, data_dir))
+    return settlement.label_stats(athletes).select(
+        "payload_seq", "team_pos", "athlete_pos", "stats", "tpm")
+
+
+def settle_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual stat text of each sheet row from the newest snapshot of its game day."""
+    events = read_table(spark, data_dir, "game_events")
+    athletes = settlement.label_stats(feeds.boxscore_flatten(_live_payloads(spark, data_dir)))
+    chosen = settlement.newest_stats(settlement.with_game_day(athletes, events))
+    return settlement.settle_sheet(read_table(spark, data_dir, "pick_sheet"), chosen).select(
+        "sheet_row", "actual")
+
+
+def live_settlement(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream the landed live snapshots and settle every sheet row; the result is stored."""
+    out = job_dir(spark, "live_settlement")
+    return live.run_live_settlement(
+        spark, f"{data_dir.rstrip('/')}/live_box_payloads.parquet",
+        read_table(spark, data_dir, "game_events"), read_table(spark, data_dir, "pick_sheet"),
+        f"{out}/newest", f"{out}/checkpoint", files_per_batch)
+
+
+def stats_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw game-log rows extracted from the stored stats pages; their cleaned logs are stored."""
+    page_table = read_table(spark, data_dir, "stats_pages")
+    rows = store(spark, pages.stats_page_rows(page_table), "page_rows")
+    ingest.build_game_logs(spark, pages.page_lines(rows, page_table))
+    return rows.select("page_id", "row_pos", "player", "game_date", "pts")
