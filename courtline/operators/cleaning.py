@@ -119,3 +119,132 @@ def history_append(history: DataFrame, batch: DataFrame, keys=("player", "date")
     """
     fresh = batch.join(history.select(*keys), list(keys), "left_anti")
     return history.unionByName(fresh.select(*history.columns))
+
+
+# Reference SQL (DuckDB) for the cleaned game-log history, used to test the
+# operators above. Tables are views named after the landed tables.
+_INT = r"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+_DEC = (r"CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') "
+        r"THEN TRY_CAST(trim({c}) AS DECIMAL({p},{s})) END")
+
+
+def _missing_sql(c: str) -> str:
+    """The trimmed text, NULL for the scraper's missing-value tokens."""
+    return f"(CASE WHEN trim({c}) IN ('', 'None', 'N/A', '--') THEN NULL ELSE trim({c}) END)"
+
+
+def _int_sql(c: str) -> str:
+    return _INT.format(c=_missing_sql(c))
+
+
+def _dec_sql(c: str, p: int, s: int) -> str:
+    return _DEC.format(c=_missing_sql(c), p=p, s=s)
+
+
+def _fix_sql(c: str) -> str:
+    return f"replace(replace(replace(trim({c}), 'CHO', 'CHA'), 'PHO', 'PHX'), 'BRK', 'BKN')"
+
+
+def _flag_sql(c: str, on: str) -> str:
+    return f"CASE WHEN coalesce(trim({c}), '') = '' THEN 1 - 1 WHEN trim({c}) = '{on}' THEN 1 END"
+
+
+_STRIPPED_RESULT = r"regexp_replace(result, ' \([0-9]*OT\)', '', 'g')"
+_PAIR = rf"nullif(regexp_extract({_STRIPPED_RESULT}, '[0-9]+-[0-9]+'), '')"
+
+TYPED_LINES_SQL = f"""
+SELECT line_id, batch_file,
+  {_INT.format(c='rk')}::BIGINT AS rk,
+  trim(player) AS player,
+  CASE WHEN regexp_matches(trim(game_date), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+       THEN TRY_CAST(trim(game_date) AS DATE) END AS date,
+  {_fix_sql('team')} AS team, {_fix_sql('opp')} AS opp,
+  {_flag_sql('hoa', '@')} AS hoa, {_flag_sql('gs', '*')} AS gs,
+  CASE WHEN starts_with(trim({_STRIPPED_RESULT}), 'W') THEN 1
+       WHEN starts_with(trim({_STRIPPED_RESULT}), 'L') THEN 0 END AS result,
+  TRY_CAST(split_part({_PAIR}, '-', 1) AS INTEGER) + TRY_CAST(split_part({_PAIR}, '-', 2) AS INTEGER)
+    AS total_score,
+  {_int_sql('mp')} AS mp, {_int_sql('pts')} AS pts, {_int_sql('trb')} AS trb,
+  {_int_sql('ast')} AS ast, {_int_sql('tpm')} AS tpm, {_int_sql('stl')} AS stl,
+  {_int_sql('blk')} AS blk, {_int_sql('tov')} AS tov,
+  {_dec_sql('fg_percent', 5, 3)} AS fg_percent, {_dec_sql('twop_percent', 5, 3)} AS twop_percent,
+  {_dec_sql('ft_percent', 5, 3)} AS ft_percent, {_dec_sql('bpm', 5, 1)} AS bpm,
+  {_dec_sql('plus_minus', 5, 1)} AS plus_minus,
+  {_missing_sql('pos')} AS pos
+FROM box_score_lines
+"""
+
+CLEAN_LOGS_CTE = f"""
+WITH typed AS ({TYPED_LINES_SQL}),
+kept AS (
+  SELECT * REPLACE (coalesce(fg_percent, 0) AS fg_percent, coalesce(twop_percent, 0) AS twop_percent)
+  FROM typed
+  WHERE date IS NOT NULL AND coalesce(player, '') <> '' AND (mp IS NULL OR mp <> 0)
+    AND coalesce(fg_percent, 0) <> 0
+),
+logs AS (
+  SELECT * EXCLUDE (rn), month(date) AS month, (date - DATE '2023-10-24')::INTEGER AS days_since,
+    pts + trb AS p_r, pts + ast AS p_a, ast + trb AS a_r, pts + trb + ast AS p_r_a
+  FROM (SELECT *, row_number() OVER (PARTITION BY player, date
+                                     ORDER BY batch_file DESC, rk DESC NULLS LAST, line_id DESC) AS rn
+        FROM kept)
+  WHERE rn = 1
+)
+"""
+
+CLEAN_GAME_LOGS_SQL = CLEAN_LOGS_CTE + """
+SELECT player, date, team, opp, hoa, result, gs, mp, pts, trb, ast, tpm, fg_percent, plus_minus,
+       total_score, days_since, p_r_a
+FROM logs
+"""
+
+RAW_LOG_SCAN_SQL = "SELECT line_id, player, tpm, plus_minus, pos FROM box_score_lines"
+
+_FLOAT = (r"CASE WHEN regexp_matches({c}, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+          r"THEN TRY_CAST({c} AS DOUBLE) END")
+
+LENIENT_NUMBERS_SQL = f"""
+SELECT line_id, {_int_sql('mp')} AS mp, {_int_sql('pts')} AS pts,
+  {_FLOAT.format(c=_missing_sql('fg_percent'))} AS fg_percent,
+  {_FLOAT.format(c=_missing_sql('plus_minus'))} AS plus_minus,
+  {_int_sql("split_part(fg || '-' || fga, '-', 1)")} AS fg_pair
+FROM box_score_lines
+"""
+
+RESULT_PARSE_SQL = f"""
+SELECT line_id,
+  CASE WHEN starts_with(trim({_STRIPPED_RESULT}), 'W') THEN 1
+       WHEN starts_with(trim({_STRIPPED_RESULT}), 'L') THEN 0 END AS win,
+  TRY_CAST(split_part({_PAIR}, '-', 1) AS INTEGER) + TRY_CAST(split_part({_PAIR}, '-', 2) AS INTEGER)
+    AS total_score
+FROM box_score_lines
+"""
+
+FLAG_ENCODE_SQL = f"""
+SELECT line_id, {_flag_sql('hoa', '@')} AS hoa, {_flag_sql('gs', '*')} AS gs,
+  CASE WHEN starts_with(trim(result), 'W') THEN 1 WHEN starts_with(trim(result), 'L') THEN 0 END
+    AS result
+FROM box_score_lines
+"""
+
+AGE_YEARS_SQL = """
+SELECT line_id,
+  CASE WHEN regexp_matches(substr(trim(age), 1, 2), '^[0-9]+$')
+       THEN TRY_CAST(substr(trim(age), 1, 2) AS INTEGER) END AS age
+FROM box_score_lines
+"""
+
+TEAM_CODE_FIX_SQL = f"SELECT line_id, {_fix_sql('team')} AS team, {_fix_sql('opp')} AS opp FROM box_score_lines"
+
+DATE_FEATURES_SQL = """
+SELECT line_id, month(d) AS month, (d - DATE '2023-10-24')::INTEGER AS days_since
+FROM (SELECT line_id,
+        CASE WHEN regexp_matches(trim(game_date), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+             THEN TRY_CAST(trim(game_date) AS DATE) END AS d
+      FROM box_score_lines)
+WHERE d IS NOT NULL
+"""
+
+PLAYED_GAMES_SQL = CLEAN_LOGS_CTE + "SELECT player, date, mp, fg_percent, twop_percent FROM logs"
+
+COMBO_STATS_SQL = CLEAN_LOGS_CTE + "SELECT player, date, p_r, p_a, a_r, p_r_a FROM logs"

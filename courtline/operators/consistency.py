@@ -46,9 +46,14 @@ def consistency_stats(logs: DataFrame, n: int = 20, min_minutes: float = 15.0,
                     (F.col("stddev") / F.col("mean")).alias("cv")))
 
 
+CV_DP = 9
+
+
 def most_consistent(stats: DataFrame, k: int = 400) -> DataFrame:
     """The k rows of lowest cv per market (NULL cv last, then player, team); `pos` is 1-based."""
-    w = Window.partitionBy("market").orderBy(F.col("cv").asc_nulls_last(), "player", "team")
+    # Ranked on cv to 9 decimals: values equal in exact arithmetic can differ in their last
+    # bits depending on how sums were combined, and must tie so the names decide.
+    w = Window.partitionBy("market").orderBy(F.round("cv", CV_DP).asc_nulls_last(), "player", "team")
     return (stats.withColumn("pos", F.row_number().over(w))
             .filter(F.col("pos") <= k)
             .select("market", "pos", "player", "team", "cv"))
@@ -105,3 +110,34 @@ def eligible_props(valid: DataFrame, hits: DataFrame, top: DataFrame, injured: D
             .join(injured.select("player").distinct(), "player", "left_anti")
             .join(banned.select("player").distinct(), "player", "left_anti")
             .select(*keys, "hits", "rank"))
+
+
+# Reference SQL (DuckDB) over the cleaned logs of `cleaning.CLEAN_LOGS_CTE`.
+CONSISTENCY_CTE = """
+, recent AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn
+                 FROM logs) WHERE rn <= 20
+),
+long AS (
+  SELECT player, team, mp, market, value::BIGINT AS value FROM recent
+  UNPIVOT INCLUDE NULLS (value FOR market IN (pts, trb, ast, tpm, p_r, p_a, a_r, p_r_a))
+),
+stats AS (
+  SELECT market, player, team, avg(value) AS mean, stddev_samp(value) AS stddev,
+         stddev_samp(value) / avg(value) AS cv
+  FROM long GROUP BY market, player, team
+  HAVING avg(value) > 0 AND avg(mp) > 15
+),
+ranked AS (
+  SELECT market, row_number() OVER (PARTITION BY market ORDER BY round(cv, 9) ASC NULLS LAST, player, team)
+           AS pos, player, team, cv
+  FROM stats
+)
+"""
+
+CONSISTENCY_STATS_SQL = CONSISTENCY_CTE + "SELECT market, player, team, mean, stddev, cv FROM stats"
+MOST_CONSISTENT_SQL = (CONSISTENCY_CTE
+                       + "SELECT market, pos::INTEGER AS pos, player, team, cv FROM ranked"
+                         " WHERE pos <= 400")
+CONSISTENCY_RANK_SQL = (CONSISTENCY_CTE + "SELECT market, player, (min(pos) - 1)::INTEGER AS rank"
+                        " FROM ranked WHERE pos <= 400 GROUP BY market, player")

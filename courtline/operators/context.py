@@ -206,3 +206,43 @@ def training_table(logs: DataFrame, totals: DataFrame, markets: list[str],
         long = long.join(keys.select("player", "market").distinct(), ["player", "market"],
                          "left_semi")
     return long.filter(F.col("label").isNotNull())
+
+
+# Reference SQL (DuckDB) over the cleaned logs of `cleaning.CLEAN_LOGS_CTE`.
+DISTINCT_GAMES_SQL = "SELECT DISTINCT date, team, opp FROM logs"
+TEAM_ROSTERS_SQL = "SELECT DISTINCT team, player FROM logs"
+
+# Leave-one-out position sums, with positions from the profiles after overrides
+# (`profiles.PROFILE_POSITIONS_CTE`).
+POSITION_TOTALS_SQL = """
+, placed AS (
+  SELECT l.player, l.date, l.team, l.opp, p.pos, l.pts, l.blk
+  FROM logs l JOIN profile_pos p USING (player) WHERE p.pos IN ('G', 'F', 'C')
+)
+SELECT a.player, a.date,
+  (SELECT coalesce(sum(b.pts), 0) FROM placed b
+    WHERE b.date = a.date AND b.team = a.team AND b.pos = 'G' AND b.player <> a.player)::BIGINT
+    AS teammates_points_G,
+  (SELECT coalesce(sum(b.pts), 0) FROM placed b
+    WHERE b.date = a.date AND b.team = a.team AND b.pos = 'F' AND b.player <> a.player)::BIGINT
+    AS teammates_points_F,
+  (SELECT coalesce(sum(b.blk), 0) FROM placed b
+    WHERE b.date = a.date AND b.team = a.opp AND b.pos = 'C')::BIGINT AS opponents_blocks_C
+FROM placed a
+"""
+
+MAP_TO_COLUMNS_SQL = """
+, placed AS (
+  SELECT l.player, l.date, l.team, l.pts
+  FROM logs l JOIN profile_pos p USING (player) WHERE p.pos IN ('G', 'F', 'C')
+),
+guards AS (
+  SELECT l.player, l.date, l.team, p.pos, l.pts FROM logs l JOIN profile_pos p USING (player)
+  WHERE p.pos = 'G'
+)
+SELECT a.player, a.date,
+  (SELECT coalesce(sum(b.pts), 0) FROM guards b
+    WHERE b.date = a.date AND b.team = a.team AND b.player <> a.player)::BIGINT
+    AS teammates_points_G
+FROM placed a
+"""

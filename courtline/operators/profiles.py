@@ -54,3 +54,41 @@ def recent_form(logs: DataFrame, n: int = 10) -> DataFrame:
     return (newest_rows(logs, n).groupBy("player")
             .agg(F.avg(F.col("mp").cast("double")).alias("mp"),
                  F.avg(F.col("plus_minus").cast("double")).alias("plus_minus")))
+
+
+# Reference SQL (DuckDB) over the cleaned logs of `cleaning.CLEAN_LOGS_CTE`.
+LATEST_TEAM_SQL = """
+SELECT player, arg_max(team, date) AS team, arg_max(pos, date) AS pos FROM logs GROUP BY player
+"""
+
+RECENT_FORM_SQL = """
+SELECT player, avg(mp::DOUBLE) AS mp, avg(plus_minus::DOUBLE) AS plus_minus
+FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM logs)
+WHERE rn <= 10 GROUP BY player
+"""
+
+# Logs with curated positions, and each player's position in their newest game.
+PROFILE_POSITIONS_CTE = """
+, placed_logs AS (
+  SELECT l.* REPLACE (coalesce(o.pos, l.pos) AS pos)
+  FROM logs l LEFT JOIN position_overrides o USING (player)
+),
+profile_pos AS (SELECT player, arg_max(pos, date) AS pos FROM placed_logs GROUP BY player)
+"""
+
+POSITION_OVERRIDE_SQL = PROFILE_POSITIONS_CTE + "SELECT player, date, pos FROM placed_logs"
+
+
+def _mean_2dp_sql(c: str) -> str:
+    """Mean of an integer column rounded half away from zero to 2 places, in integer arithmetic."""
+    return (f"CASE WHEN count({c}) > 0 THEN (sign(sum({c})) * ((abs(sum({c})) * 200 + count({c}))"
+            f" // (2 * count({c}))) / 100)::DECIMAL(7,2) END")
+
+
+PLAYER_PROFILES_SQL = PROFILE_POSITIONS_CTE + f"""
+SELECT player, arg_max(team, date) AS team, arg_max(pos, date) AS pos,
+  {_mean_2dp_sql('pts')} AS avg_pts, {_mean_2dp_sql('trb')} AS avg_trb,
+  {_mean_2dp_sql('p_r_a')} AS avg_p_r_a
+FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM placed_logs)
+WHERE rn <= 15 GROUP BY player
+"""
