@@ -39,8 +39,10 @@ def consistency_stats(logs: DataFrame, n: int = 20, min_minutes: float = 15.0,
     var = F.when(F.col("n") > 1,
                  (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1"))
                  / (F.col("n") * (F.col("n") - 1)))
+    # greatest() skips NULLs, so the one-value case is kept NULL explicitly.
+    stddev = F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))))
     stats = sums.select("market", "player", "team", mean.alias("mean"),
-                        F.sqrt(F.greatest(var, F.lit(0.0))).alias("stddev"), "mean_mp")
+                        stddev.alias("stddev"), "mean_mp")
     return (stats.filter((F.col("mean") > 0) & (F.col("mean_mp") > min_minutes))
             .select("market", "player", "team", "mean", "stddev",
                     (F.col("stddev") / F.col("mean")).alias("cv")))

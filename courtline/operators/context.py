@@ -132,13 +132,14 @@ def position_totals(logs: DataFrame, positions: DataFrame, fields=POSITION_FIELD
     rivals = by_team.select("date", F.col("team").alias("opp"),
                             *[F.col(f"{s}_{p}").alias(f"_o_{s}_{p}")
                               for s in opp_stats for p in POSITIONS])
-    joined = rows.join(mates, ["date", "team"]).join(rivals, ["date", "opp"], "left")
+    # Plain equality: a row without a team (or opponent) has no teammates (or opponents).
+    joined = rows.join(mates, ["date", "team"], "left").join(rivals, ["date", "opp"], "left")
     out = [F.col("player"), F.col("date"), F.col("team"), F.col("opp"), F.col("pos")]
     for side, metric, stat in fields:
         for p in POSITIONS:
             if side == "teammates":
                 own = F.when(F.col("pos") == p, F.coalesce(F.col(stat), F.lit(0))).otherwise(0)
-                value = F.col(f"_t_{stat}_{p}") - own
+                value = F.coalesce(F.col(f"_t_{stat}_{p}") - own, F.lit(0))
             else:
                 value = F.coalesce(F.col(f"_o_{stat}_{p}"), F.lit(0))
             out.append(value.cast("long").alias(f"{side}_{metric}_{p}"))
@@ -166,10 +167,19 @@ def map_to_columns(game_stats: DataFrame, logs: DataFrame, positions: DataFrame,
                    .alias(f"_s_{side}_{metric}_{p}")
                    for side, metric, _ in fields for p in POSITIONS]))
     focal = logs.select("player", *GAME_SIDE).join(pos, "player")
-    with_own = focal.join(game_stats.select(*GAME_SIDE, *sorted({f"teammates_{m}" for s, m, _ in fields
-                                                                   if s == "teammates"})),
-                          GAME_SIDE, "left")
-    joined = with_own.join(sums, GAME_SIDE, "left")
+    own_maps = game_stats.select(*[F.col(c).alias(f"_g_{c}") for c in GAME_SIDE],
+                                 *sorted({f"teammates_{m}" for s, m, _ in fields
+                                          if s == "teammates"}))
+    sums = sums.select(*[F.col(c).alias(f"_k_{c}") for c in GAME_SIDE],
+                       *[c for c in sums.columns if c not in GAME_SIDE])
+
+    def same_side(prefix: str):
+        # The opponent may be unknown (NULL) on a game side; it still names one side.
+        return ((F.col("date") == F.col(f"{prefix}date")) & (F.col("team") == F.col(f"{prefix}team"))
+                & F.col("opp").eqNullSafe(F.col(f"{prefix}opp")))
+
+    joined = (focal.join(own_maps, same_side("_g_"), "left")
+              .join(sums, same_side("_k_"), "left"))
     out = [F.col("player"), F.col("date"), F.col("team"), F.col("opp"), F.col("pos")]
     for side, metric, _ in fields:
         for p in POSITIONS:

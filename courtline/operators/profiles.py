@@ -58,7 +58,7 @@ def recent_form(logs: DataFrame, n: int = 10) -> DataFrame:
 
 # Reference SQL (DuckDB) over the cleaned logs of `cleaning.CLEAN_LOGS_CTE`.
 LATEST_TEAM_SQL = """
-SELECT player, arg_max(team, date) AS team, arg_max(pos, date) AS pos FROM logs GROUP BY player
+SELECT player, first(team ORDER BY date DESC) AS team, first(pos ORDER BY date DESC) AS pos FROM logs GROUP BY player
 """
 
 RECENT_FORM_SQL = """
@@ -73,7 +73,7 @@ PROFILE_POSITIONS_CTE = """
   SELECT l.* REPLACE (coalesce(o.pos, l.pos) AS pos)
   FROM logs l LEFT JOIN position_overrides o USING (player)
 ),
-profile_pos AS (SELECT player, arg_max(pos, date) AS pos FROM placed_logs GROUP BY player)
+profile_pos AS (SELECT player, first(pos ORDER BY date DESC) AS pos FROM placed_logs GROUP BY player)
 """
 
 POSITION_OVERRIDE_SQL = PROFILE_POSITIONS_CTE + "SELECT player, date, pos FROM placed_logs"
@@ -86,7 +86,7 @@ def _mean_2dp_sql(c: str) -> str:
 
 
 PLAYER_PROFILES_SQL = PROFILE_POSITIONS_CTE + f"""
-SELECT player, arg_max(team, date) AS team, arg_max(pos, date) AS pos,
+SELECT player, first(team ORDER BY date DESC) AS team, first(pos ORDER BY date DESC) AS pos,
   {_mean_2dp_sql('pts')} AS avg_pts, {_mean_2dp_sql('trb')} AS avg_trb,
   {_mean_2dp_sql('p_r_a')} AS avg_p_r_a
 FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM placed_logs)
