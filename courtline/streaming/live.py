@@ -98,7 +98,7 @@ def run_live_settlement(spark: SparkSession, payload_path: str, events: DataFram
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     # An empty first part gives readers the schema even before any snapshot arrives.
-    spark.createDataFrame([], STATS_SCHEMA).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
+    spark.createDataFrame([], STATS_SCHEMA).write.mode("ignore").parquet(f"{out}/batch_id=-1")
 
     query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
