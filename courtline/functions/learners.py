@@ -57,18 +57,15 @@ class Tree:
         return out
 
 
-def _best_split(x: np.ndarray, order: np.ndarray, rows: np.ndarray, g: np.ndarray,
-                h: np.ndarray, lam: float, min_child: float):
-    """(gain, feature, threshold) of the best split of the node holding `rows`, or None.
+def _best_split(x: np.ndarray, sorted_rows: np.ndarray, g: np.ndarray, h: np.ndarray,
+                lam: float, min_child: float):
+    """(gain, feature, threshold) of the best split of one node, or None.
 
-    `order` holds, per feature, all row indices sorted by that feature; the
-    node's rows are picked out of it, so no sort happens per node.
+    `sorted_rows` holds, per feature (first axis), the node's row indices
+    sorted by that feature. Ties between equal gains go to the lower feature,
+    then the lower position.
     """
     n_features = x.shape[1]
-    in_node = np.zeros(len(x), dtype=bool)
-    in_node[rows] = True
-    pick = in_node[order]
-    sorted_rows = order.T[pick.T].reshape(n_features, len(rows))
     xs = x[sorted_rows, np.arange(n_features)[:, None]]
     gs, hs = g[sorted_rows], h[sorted_rows]
     g_total, h_total = gs[0].sum(), hs[0].sum()
@@ -90,28 +87,43 @@ def _best_split(x: np.ndarray, order: np.ndarray, rows: np.ndarray, g: np.ndarra
 
 def fit_tree(x: np.ndarray, g: np.ndarray, h: np.ndarray, max_depth: int | None,
              lam: float = 0.0, min_child: float = 1.0) -> Tree:
-    """Grow a tree on gradients `g` and hessians `h`; leaf value -sum(g) / (sum(h) + lam)."""
+    """Grow a tree on gradients `g` and hessians `h`; leaf value -sum(g) / (sum(h) + lam).
+
+    Each feature's rows are sorted once. A node holds its rows sorted by every
+    feature; a split partitions that order stably into the two children, so
+    no node sorts again and the work per node is proportional to its rows.
+    """
     tree = Tree()
-    order = np.argsort(x, axis=0, kind="stable")
+    n = len(x)
+    left_side = np.zeros(n, dtype=bool)
 
-    def grow(rows: np.ndarray, depth: int) -> int:
-        gs, hs = g[rows], h[rows]
-        denom = hs.sum() + lam
-        node = tree._add(float(-gs.sum() / denom) if denom > 0 else 0.0)
+    def leaf(rows: np.ndarray) -> int:
+        denom = h[rows].sum() + lam
+        return tree._add(float(-g[rows].sum() / denom) if denom > 0 else 0.0)
+
+    def grow(node: int, rows: np.ndarray, sorted_rows: np.ndarray, depth: int) -> None:
         if (max_depth is not None and depth >= max_depth) or len(rows) < 2:
-            return node
-        split = _best_split(x, order, rows, g, h, lam, min_child)
+            return
+        split = _best_split(x, sorted_rows, g, h, lam, min_child)
         if split is None:
-            return node
+            return
         _, f, t = split
         go_left = x[rows, f] <= t
+        left_rows, right_rows = rows[go_left], rows[~go_left]
+        left_side[left_rows] = True
+        in_left = left_side[sorted_rows]
+        left_side[left_rows] = False
+        n_features = sorted_rows.shape[0]
         tree.feature[node] = f
         tree.threshold[node] = t
-        tree.left[node] = grow(rows[go_left], depth + 1)
-        tree.right[node] = grow(rows[~go_left], depth + 1)
-        return node
-
-    grow(np.arange(len(x)), 0)
+        tree.left[node] = leaf(left_rows)
+        tree.right[node] = leaf(right_rows)
+        grow(tree.left[node], left_rows,
+             sorted_rows[in_left].reshape(n_features, len(left_rows)), depth + 1)
+        grow(tree.right[node], right_rows,
+             sorted_rows[~in_left].reshape(n_features, len(right_rows)), depth + 1)
+
+    grow(leaf(np.arange(n)), np.arange(n), np.argsort(x, axis=0, kind="stable").T, 0)
     return tree
 
 
