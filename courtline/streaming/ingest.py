@@ -44,18 +44,21 @@ def resolve_profiles(spark: SparkSession, path: str) -> DataFrame:
 
 def run_incremental_ingest(spark: SparkSession, landing: str, table: str, profile_path: str,
                            checkpoint: str, overrides: DataFrame,
-                           files_per_batch: int = 64) -> DataFrame:
+                           files_per_batch: int = 256) -> DataFrame:
     """Stream the raw batch files under `landing` into the game-log table at `table`.
 
-    Returns the final resolved game-log table.
+    Returns the final resolved game-log table. `files_per_batch` caps the
+    files of one micro-batch: a backlog is caught up in few large triggers,
+    each of which rebuilds the touched profiles once.
     """
     stream = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        logs = cleaning.clean_game_logs(batch)[0]
-        logs.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        touched = logs.select("player").distinct()
+        written = f"{table}/batch_id={batch_id}"
+        cleaning.clean_game_logs(batch)[0].write.mode("overwrite").parquet(written)
+        # The touched players come from the written rows, not a second cleaning pass.
+        touched = spark.read.parquet(written).select("player").distinct()
         history = resolve_logs(spark, table).join(touched, "player", "left_semi")
         rebuilt = profiles.player_profiles(profiles.position_override(history, overrides))
         rebuilt.write.mode("overwrite").parquet(f"{profile_path}/batch_id={batch_id}")
