@@ -143,3 +143,18 @@ MOST_CONSISTENT_SQL = (CONSISTENCY_CTE
                          " WHERE pos <= 400")
 CONSISTENCY_RANK_SQL = (CONSISTENCY_CTE + "SELECT market, player, (min(pos) - 1)::INTEGER AS rank"
                         " FROM ranked WHERE pos <= 400 GROUP BY market, player")
+
+
+# Needs the `logs` and `props` CTEs first (the cleaned logs and the prepared props).
+_DROP_SQL = ("CASE market " + " ".join(f"WHEN '{m}' THEN {d}::DOUBLE" for m, d in LINE_DROP.items())
+             + f" ELSE {LINE_DROP_DEFAULT}::DOUBLE END")
+_VALUE_SQL = "CASE p.market " + " ".join(f"WHEN '{m}' THEN r.{m}" for m in MARKETS) + " END"
+HIT_COUNT_SQL = f""", lowered AS (SELECT *, line - {_DROP_SQL} AS lowered FROM props),
+recent AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM logs)
+  WHERE rn <= 10
+)
+SELECT p.bookmaker, p.game_id, p.player, p.market, p.lowered,
+       count(CASE WHEN {_VALUE_SQL} >= p.lowered THEN 1 END)::INTEGER AS hits
+FROM lowered p LEFT JOIN recent r ON r.player = p.player
+GROUP BY p.bookmaker, p.game_id, p.player, p.market, p.lowered"""

@@ -43,3 +43,26 @@ def injuries_by_team(payloads: DataFrame, aliases: DataFrame) -> DataFrame:
     return (rows.groupBy("team").agg(entries.alias("_e"))
             .select("team", F.transform("_e", lambda e: F.struct(
                 e["player"].alias("player"), e["status"].alias("status"))).alias("entries")))
+
+
+# Reference SQL (DuckDB) for the latest report, used to test the functions above.
+LATEST_INJURY_CTES = feeds.INJURY_ELEMENTS_CTES + """,
+_latest_injury AS (
+  SELECT payload_seq FROM _injury_bodies ORDER BY fetched_at DESC NULLS LAST, payload_seq DESC LIMIT 1
+),
+latest_injuries AS (
+  SELECT i.pos, coalesce(n.player, i.e.player) AS player, i.e.team AS team, i.e.status AS status
+  FROM injury_elements i
+  JOIN _latest_injury l ON l.payload_seq = i.payload_seq
+  LEFT JOIN name_aliases n ON n.alias = i.e.player
+),
+injury_report AS (
+  SELECT player, arg_max(team, pos) AS team, arg_max(status, pos) AS status, max(pos)::INTEGER AS seq
+  FROM latest_injuries WHERE player IS NOT NULL GROUP BY player
+)
+"""
+INJURY_REPORT_LOAD_SQL = "WITH " + LATEST_INJURY_CTES + "SELECT player, team, status, seq FROM injury_report"
+INJURY_STATUS_SQL = "WITH " + LATEST_INJURY_CTES + "SELECT player, status FROM injury_report"
+INJURIES_BY_TEAM_SQL = "WITH " + LATEST_INJURY_CTES + """
+SELECT team, list({'player': player, 'status': status} ORDER BY pos, player, status) AS entries
+FROM latest_injuries WHERE team IS NOT NULL GROUP BY team"""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtline.schemas import FEED_MARKETS
+from courtline.sources.feeds import QUOTES_CTES
 
 QUOTE_KEY = ["payload_seq", "book_pos", "outcome_pos"]
 PROP_KEY = ["bookmaker", "market", "game_id", "player"]
@@ -108,3 +109,76 @@ def prepare_props(quotes: DataFrame, teams: DataFrame, aliases: DataFrame,
     props = prop_matchup(quote_pivot(q), teams_of_players)
     return props.select("bookmaker", "game_id", "player", "market", "team", "opp",
                         F.col("hoa").cast("int").alias("hoa"), "line", "over", "under")
+
+
+# Reference SQL (DuckDB) for the steps above, used to test them. It builds on
+# the `quotes` CTE of the flattened feed; the matchup part also needs the
+# `logs` CTE of the cleaned game logs before it.
+_MARKET_SQL = ("CASE market_key " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in FEED_MARKETS.items())
+               + " END")
+CODED_CTES = f""", coded AS (
+  SELECT q.*, {_MARKET_SQL} AS market, h.team_code AS home_code, a.team_code AS away_code
+  FROM quotes q
+  LEFT JOIN teams h ON h.team_name = q.home_team
+  LEFT JOIN teams a ON a.team_name = q.away_team
+  WHERE {_MARKET_SQL} IS NOT NULL
+),
+aliased AS (
+  SELECT c.*, coalesce(n.player, c.description) AS player
+  FROM coded c LEFT JOIN name_aliases n ON n.alias = c.description
+),
+quote_props AS (
+  SELECT bookmaker, market, game_id, player,
+         max(CASE WHEN first_rn = 1 THEN point END) AS line,
+         max(CASE WHEN lower(side) = 'over' AND side_rn = 1 THEN price END) AS over,
+         max(CASE WHEN lower(side) = 'under' AND side_rn = 1 THEN price END) AS under,
+         max(CASE WHEN first_rn = 1 THEN home_code END) AS home_code,
+         max(CASE WHEN first_rn = 1 THEN away_code END) AS away_code
+  FROM (SELECT *,
+          row_number() OVER (PARTITION BY bookmaker, market, game_id, player
+                             ORDER BY payload_seq, book_pos, outcome_pos) AS first_rn,
+          row_number() OVER (PARTITION BY bookmaker, market, game_id, player, lower(side)
+                             ORDER BY payload_seq DESC, book_pos DESC, outcome_pos DESC) AS side_rn
+        FROM aliased)
+  GROUP BY bookmaker, market, game_id, player
+)
+"""
+
+FEED_UNION_SQL = "WITH " + QUOTES_CTES + """
+SELECT row_number() OVER (ORDER BY payload_seq, book_pos, outcome_pos) AS seq, payload_seq, description, price
+FROM quotes"""
+CODE_LOOKUP_SQL = "WITH " + QUOTES_CTES + CODED_CTES + """
+SELECT payload_seq, book_pos, outcome_pos, market, home_code, away_code FROM coded"""
+NAME_ALIAS_SQL = "WITH " + QUOTES_CTES + """
+SELECT q.payload_seq, q.book_pos, q.outcome_pos, coalesce(n.player, q.description) AS player
+FROM quotes q LEFT JOIN name_aliases n ON n.alias = q.description"""
+QUOTE_PIVOT_SQL = "WITH " + QUOTES_CTES + CODED_CTES + """
+SELECT bookmaker, market, game_id, player, line, over, under FROM quote_props"""
+
+# Needs the `logs` CTE first: each prop's team is the player's team in their newest game.
+MATCHUP_CTES = f""", latest_team AS (
+  SELECT player, first(team ORDER BY date DESC) AS team FROM logs GROUP BY player
+),
+matchup AS (
+  SELECT p.*, t.team,
+         CASE WHEN t.team IS NOT DISTINCT FROM p.home_code THEN 0 ELSE 1 END AS hoa,
+         CASE WHEN t.team IS NOT DISTINCT FROM p.away_code THEN p.home_code ELSE p.away_code END AS opp,
+         NOT (t.team IS NOT DISTINCT FROM p.home_code OR t.team IS NOT DISTINCT FROM p.away_code)
+           AS team_mismatch
+  FROM quote_props p JOIN latest_team t ON t.player = p.player
+),
+props AS (
+  SELECT bookmaker, game_id, player, market, team, opp, hoa, line, over, under FROM matchup
+)
+"""
+
+PROPS_CTES = ", " + QUOTES_CTES + CODED_CTES + MATCHUP_CTES
+PROP_MATCHUP_SQL = PROPS_CTES + """
+SELECT bookmaker, market, game_id, player, team, opp, hoa, team_mismatch FROM matchup"""
+PREPARE_PROPS_SQL = PROPS_CTES + "SELECT * FROM props"
+VALID_PROPS_SQL = PROPS_CTES + """
+SELECT bookmaker, game_id, player, market,
+  CASE WHEN player IS NULL OR team IS NULL OR opp IS NULL OR market IS NULL THEN 'missing_field'
+       WHEN over IS NULL AND under IS NULL THEN 'missing_price'
+       WHEN line IS NULL OR isnan(line) OR line = 0 THEN 'bad_line' END AS reject_reason
+FROM props"""

@@ -180,3 +180,52 @@ def slate_events(events: DataFrame, day=None, hours: int = 6, cutoff_hour: int =
         e = e.filter(F.col("_day") == F.lit(day).cast("date"))
     return (e.filter(F.col("commence_time") <= slate_cutoff(F.col("_day"), cutoff_hour))
             .select("event_id", utc_instant("commence_time").alias("commence_time")))
+
+
+# Reference SQL (DuckDB) for the flattened feeds, used to test the functions
+# above. Tables are views named after the landed tables; `quotes` is the CTE
+# of flattened odds quotes that later odds SQL builds on.
+QUOTES_CTES = """_odds_bodies AS (
+  SELECT payload_seq, game_id, market_key,
+         from_json(body, '{"home_team":"VARCHAR","away_team":"VARCHAR","bookmakers":[{"title":"VARCHAR","markets":[{"outcomes":[{"name":"VARCHAR","description":"VARCHAR","price":"INTEGER","point":"DOUBLE"}]}]}]}') AS b
+  FROM odds_payloads
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+_odds_books AS (
+  SELECT payload_seq, game_id, market_key, b.home_team AS home_team, b.away_team AS away_team,
+         generate_subscripts(b.bookmakers, 1) - 1 AS book_pos, unnest(b.bookmakers) AS book
+  FROM _odds_bodies
+),
+_odds_outcomes AS (
+  SELECT payload_seq, game_id, market_key, home_team, away_team, book_pos, book.title AS bookmaker,
+         flatten(list_transform(coalesce(book.markets, []), lambda m: coalesce(m.outcomes, []))) AS o
+  FROM _odds_books
+),
+quotes AS (
+  SELECT payload_seq, book_pos, outcome_pos, game_id, market_key, bookmaker, q.description AS description,
+         home_team, away_team, q.name AS side, q.point AS point, q.price AS price
+  FROM (SELECT *, generate_subscripts(o, 1) - 1 AS outcome_pos, unnest(o) AS q FROM _odds_outcomes)
+)
+"""
+ODDS_FLATTEN_SQL = "WITH " + QUOTES_CTES + """
+SELECT payload_seq, book_pos, outcome_pos, game_id, market_key, bookmaker, description, side, point, price
+FROM quotes"""
+
+INJURY_ELEMENTS_CTES = """_injury_bodies AS (
+  SELECT payload_seq, fetched_at,
+         from_json(body, '[{"player":"VARCHAR","team":"VARCHAR","status":"VARCHAR"}]') AS b
+  FROM injury_reports
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+injury_elements AS (
+  SELECT payload_seq, fetched_at, generate_subscripts(b, 1) - 1 AS pos, unnest(b) AS e FROM _injury_bodies
+)
+"""
+INJURY_FEED_SCAN_SQL = "WITH " + INJURY_ELEMENTS_CTES + """
+SELECT payload_seq, pos::INTEGER AS pos, fetched_at, e.player AS player, e.team AS team, e.status AS status
+FROM injury_elements"""
+SLATE_EVENTS_SQL = """
+WITH days AS (SELECT *, (commence_time - INTERVAL 6 HOUR)::DATE AS day FROM game_events)
+SELECT event_id, commence_time FROM days
+WHERE day = (SELECT max(day) FROM days)
+  AND commence_time <= (day + INTERVAL 1 DAY)::TIMESTAMP + INTERVAL 5 HOUR"""
