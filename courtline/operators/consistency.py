@@ -149,12 +149,32 @@ CONSISTENCY_RANK_SQL = (CONSISTENCY_CTE + "SELECT market, player, (min(pos) - 1)
 _DROP_SQL = ("CASE market " + " ".join(f"WHEN '{m}' THEN {d}::DOUBLE" for m, d in LINE_DROP.items())
              + f" ELSE {LINE_DROP_DEFAULT}::DOUBLE END")
 _VALUE_SQL = "CASE p.market " + " ".join(f"WHEN '{m}' THEN r.{m}" for m in MARKETS) + " END"
-HIT_COUNT_SQL = f""", lowered AS (SELECT *, line - {_DROP_SQL} AS lowered FROM props),
-recent AS (
+HIT_COUNT_CTES = f""", lowered AS (SELECT *, line - {_DROP_SQL} AS lowered FROM props),
+last_ten AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM logs)
   WHERE rn <= 10
+),
+hits AS (
+  SELECT p.bookmaker, p.game_id, p.player, p.market, p.lowered,
+         count(CASE WHEN {_VALUE_SQL} >= p.lowered THEN 1 END)::INTEGER AS hits
+  FROM lowered p LEFT JOIN last_ten r ON r.player = p.player
+  GROUP BY p.bookmaker, p.game_id, p.player, p.market, p.lowered
 )
-SELECT p.bookmaker, p.game_id, p.player, p.market, p.lowered,
-       count(CASE WHEN {_VALUE_SQL} >= p.lowered THEN 1 END)::INTEGER AS hits
-FROM lowered p LEFT JOIN recent r ON r.player = p.player
-GROUP BY p.bookmaker, p.game_id, p.player, p.market, p.lowered"""
+"""
+HIT_COUNT_SQL = HIT_COUNT_CTES + "SELECT * FROM hits"
+
+# Needs the `logs`, `props`, `hits`, consistency `ranked` and `injury_report` CTEs first.
+ELIGIBLE_PROPS_SQL = """
+SELECT v.bookmaker, v.game_id, v.player, v.market, h.hits, r.rank
+FROM props v
+JOIN hits h ON h.bookmaker = v.bookmaker AND h.game_id = v.game_id AND h.player = v.player
+  AND h.market = v.market
+JOIN (SELECT market, player, (min(pos) - 1)::INTEGER AS rank FROM ranked WHERE pos <= 400
+      GROUP BY market, player) r ON r.market = v.market AND r.player = v.player
+WHERE v.player IS NOT NULL AND v.team IS NOT NULL AND v.opp IS NOT NULL AND v.market IS NOT NULL
+  AND (v.over IS NOT NULL OR v.under IS NOT NULL)
+  AND v.line IS NOT NULL AND NOT isnan(v.line) AND v.line <> 0
+  AND h.hits >= 7
+  AND NOT EXISTS (SELECT 1 FROM injury_report i WHERE i.player = v.player)
+  AND NOT EXISTS (SELECT 1 FROM banned_players b WHERE b.player = v.player)
+"""

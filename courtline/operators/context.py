@@ -256,3 +256,24 @@ SELECT a.player, a.date,
     AS teammates_points_G
 FROM placed a
 """
+
+
+# Zero-filled rosters of each game side (needs the `logs` CTE first).
+_ZERO_FILLED = ", ".join(f"coalesce(l.{c}, 0)::INTEGER AS {c}" for c in ROSTER_STATS)
+ROSTER_ZERO_FILL_CTES = f""", games AS (SELECT DISTINCT date, team, opp FROM logs),
+rosters AS (SELECT DISTINCT team, player FROM logs),
+sides AS (
+  SELECT g.date, g.team, g.opp, 'teammates' AS side, r.player, g.team AS stat_team
+  FROM games g JOIN rosters r ON r.team = g.team
+  UNION ALL
+  SELECT g.date, g.team, g.opp, 'opponents' AS side, r.player, g.opp AS stat_team
+  FROM games g JOIN rosters r ON r.team = g.opp
+),
+zero_filled AS (
+  SELECT s.date, s.team, s.opp, s.side, s.player, {_ZERO_FILLED}
+  FROM sides s LEFT JOIN logs l ON l.date = s.date AND l.team = s.stat_team AND l.player = s.player
+)
+"""
+ROSTER_ZERO_FILL_SQL = ROSTER_ZERO_FILL_CTES + "SELECT * FROM zero_filled"
+ROSTER_CONTAINS_SQL = (ROSTER_ZERO_FILL_CTES
+                       + "SELECT player, date, team, opp FROM zero_filled WHERE side = 'teammates'")
