@@ -622,6 +622,13 @@ def daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*PICK_COLUMNS)
 
 
+def pick_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published record of every pick: game label, nested bet, odds of its side, 'n/10'."""
+    return _daily_picks(Slate(spark, data_dir)).select(
+        "bookmaker", "game_id", "player", "market", "game", "line", "bet", "odds",
+        "last_ten_val", "last_ten")
+
+
 def best_pick_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-scoring pick per bookmaker and player."""
     return picks.best_pick_per_player(_daily_picks(Slate(spark, data_dir))).select(
@@ -696,6 +703,11 @@ def live_settlement(spark: SparkSession, data_dir: str, files_per_batch: int = 1
         f"{out}/newest", f"{out}/checkpoint", files_per_batch)
 
 
+def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row of each stored page's first stats table as a raw game-log line."""
+    return pages.stats_page_rows(read_table(spark, data_dir, "stats_pages"))
+
+
 def stats_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw game-log rows extracted from the stored stats pages; their cleaned logs are stored."""
     page_table = read_table(spark, data_dir, "stats_pages")

@@ -84,6 +84,20 @@ def test_reports(spark):
     assert picks.pick_table(df, "nobody").count() == 0
 
 
+def test_pick_record_fields(spark):
+    df = spark.createDataFrame([("T", "O", 20.5, 22.12345, 3.14159, 0.0123456, 2, 8, 120, -140),
+                                ("T", "O", 20.5, 20.5, 1.0, 0.5, 0, 7, 110, -130),
+                                ("T", "O", 20.5, 19.0, 1.0, 0.5, 1, 10, 105, -125)],
+                               "team string, opp string, line double, predicted double, "
+                               "error double, score double, rank int, hits int, over int, "
+                               "under int")
+    got = [(r.game, r.odds, r.last_ten, r.last_ten_val, tuple(r.bet))
+           for r in picks.pick_record(df).orderBy(F.desc("predicted")).collect()]
+    assert got == [("T vs O", 120, "8/10", 8, (22.123, 3.14, 0.012, 2)),
+                   ("T vs O", 110, "7/10", 7, (20.5, 1.0, 0.5, 0)),
+                   ("T vs O", -125, "10/10", 10, (19.0, 1.0, 0.5, 1))]
+
+
 def test_best_pick_ties_go_to_first_market(spark):
     df = spark.createDataFrame([("B", "g", "P", "trb", 0.2), ("B", "g", "P", "ast", 0.2),
                                 ("B", "g", "P", "pts", 0.1)],
