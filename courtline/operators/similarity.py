@@ -120,3 +120,24 @@ def similar_game_forecast(logs: DataFrame, requests: DataFrame, k: int = 10,
                                                       F.count("*").alias("games"))
     return (requests.select("player", "opp", "stat").distinct()
             .join(means, ["player", "opp", "stat"], "left"))
+
+
+# Reference SQL (DuckDB) for the per-player transforms above, used to test them.
+# Each needs the `logs` CTE of the cleaned game logs first.
+def _imputed_sql(c: str) -> str:
+    return f"coalesce({c}::DOUBLE, avg({c}::DOUBLE) OVER (PARTITION BY player), 0.0)"
+
+
+def _scaled_sql(c: str) -> str:
+    w = "OVER (PARTITION BY player)"
+    return f"coalesce(({c} - min({c}) {w}) / nullif(max({c}) {w} - min({c}) {w}, 0), 0.0)"
+
+
+MINMAX_SCALE_SQL = (f", imputed AS (SELECT player, date, {_imputed_sql('pts')} AS pts, "
+                    f"{_imputed_sql('mp')} AS mp FROM logs)\n"
+                    f"SELECT player, date, {_scaled_sql('pts')} AS pts, {_scaled_sql('mp')} AS mp "
+                    "FROM imputed")
+RECENCY_WEIGHT_SQL = (f"SELECT player, date, exp({RECENCY_RATE} * (days_since - max(days_since) "
+                      "OVER (PARTITION BY player))) AS weight FROM logs")
+SAMPLE_WEIGHT_SQL = (f"SELECT player, date, 1 - exp(-{SAMPLE_WEIGHT_RATE} * days_since) AS weight "
+                     "FROM logs")
