@@ -17,6 +17,7 @@ from courtline.operators import (
     rotation, settlement, similarity,
 )
 from courtline.plans import ingest
+from courtline.schemas import MARKETS, SUM_MARKETS
 from courtline.plans.slate import Slate
 from courtline.sources import feeds, pages, raw_logs, sinks
 from courtline.streaming import live
@@ -27,9 +28,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "box_score_lines")
 
 
-def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned game-log history (lazy; not written)."""
-    return cleaning.clean_game_logs(_lines(spark, data_dir))[0]
+def game_logs(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned game-log history (lazy; not written), limited to `columns` if given."""
+    return cleaning.clean_game_logs(_lines(spark, data_dir), columns=columns)[0]
+
+
+# Game-log columns read by the operators of the lazy jobs below.
+TEAM_COLUMNS = ["team", "pos"]
+FORM_COLUMNS = ["mp", "plus_minus"]
+CONSISTENCY_COLUMNS = ["team", "mp", *MARKETS]
 
 
 # ---------------------------------------------------------------- raw lines
@@ -107,7 +114,7 @@ def played_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four summed markets of each cleaned game row."""
-    return game_logs(spark, data_dir).select("player", "date", "p_r", "p_a", "a_r", "p_r_a")
+    return game_logs(spark, data_dir, SUM_MARKETS).select("player", "date", *SUM_MARKETS)
 
 
 CLEAN_COLUMNS = ["player", "date", "team", "opp", "hoa", "result", "gs", "mp", "pts", "trb", "ast",
@@ -144,17 +151,18 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's team and position in their newest game."""
-    return profiles.latest_team(game_logs(spark, data_dir))
+    return profiles.latest_team(game_logs(spark, data_dir, TEAM_COLUMNS))
 
 
-def _overridden_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.position_override(game_logs(spark, data_dir),
+def _overridden_logs(spark: SparkSession, data_dir: str,
+                     columns: list[str] | None = None) -> DataFrame:
+    return profiles.position_override(game_logs(spark, data_dir, columns),
                                       read_table(spark, data_dir, "position_overrides"))
 
 
 def position_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game logs with curated positions for the listed players."""
-    return _overridden_logs(spark, data_dir).select("player", "date", "pos")
+    return _overridden_logs(spark, data_dir, ["pos"]).select("player", "date", "pos")
 
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,23 +174,23 @@ def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes and plus-minus over each player's last 10 games."""
-    return profiles.recent_form(game_logs(spark, data_dir))
+    return profiles.recent_form(game_logs(spark, data_dir, FORM_COLUMNS))
 
 
 def consistency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample deviation and cv per market, player and team over the last 20 games."""
-    return consistency.consistency_stats(game_logs(spark, data_dir))
+    return consistency.consistency_stats(game_logs(spark, data_dir, CONSISTENCY_COLUMNS))
 
 
 def most_consistent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 400 most consistent player-team rows per market."""
-    return consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir)))
+    return consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir, CONSISTENCY_COLUMNS)))
 
 
 def consistency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's 0-based rank in a market's consistency list."""
     return consistency.consistency_rank(
-        consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir))))
+        consistency.most_consistent(consistency.consistency_stats(game_logs(spark, data_dir, CONSISTENCY_COLUMNS))))
 
 
 # ---------------------------------------------------------------- odds
@@ -236,7 +244,7 @@ def quote_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.prop_matchup(_pivoted(spark, data_dir),
-                             profiles.latest_team(game_logs(spark, data_dir)))
+                             profiles.latest_team(game_logs(spark, data_dir, TEAM_COLUMNS)))
 
 
 def prop_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +257,7 @@ def prop_matchup(spark: SparkSession, data_dir: str) -> DataFrame:
 def _props(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.prepare_props(_quotes(spark, data_dir), read_table(spark, data_dir, "teams"),
                               read_table(spark, data_dir, "name_aliases"),
-                              profiles.latest_team(game_logs(spark, data_dir)))
+                              profiles.latest_team(game_logs(spark, data_dir, TEAM_COLUMNS)))
 
 
 def prepare_props(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +334,7 @@ def injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prop, how many of the player's last 10 games reached the lowered line."""
-    return consistency.hit_count(_props(spark, data_dir), game_logs(spark, data_dir))
+    return consistency.hit_count(_props(spark, data_dir), game_logs(spark, data_dir, MARKETS))
 
 
 def eligible(spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
@@ -356,17 +364,17 @@ def _context_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (date, team, opp) game sides of the cleaned logs."""
-    return context.distinct_games(game_logs(spark, data_dir))
+    return context.distinct_games(game_logs(spark, data_dir, ["team", "opp"]))
 
 
 def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (team, player) pairs of the cleaned logs."""
-    return context.team_rosters(game_logs(spark, data_dir))
+    return context.team_rosters(game_logs(spark, data_dir, ["team"]))
 
 
 def roster_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rostered player of both teams of each game side, absentees at zero."""
-    return context.roster_zero_fill(game_logs(spark, data_dir))
+    return context.roster_zero_fill(game_logs(spark, data_dir, ["team", "opp", *context.ROSTER_STATS]))
 
 
 def _game_stats(spark: SparkSession, logs: DataFrame) -> DataFrame:
@@ -407,20 +415,20 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """ft_percent and bpm with NULLs filled by the player's mean, then 0."""
-    logs = game_logs(spark, data_dir)
+    logs = game_logs(spark, data_dir, ["ft_percent", "bpm"])
     return similarity.mean_impute(logs.select("player", "date", "ft_percent", "bpm"),
                                   ["ft_percent", "bpm"])
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """pts and mp imputed, then scaled to 0..1 within each player."""
-    logs = game_logs(spark, data_dir).select("player", "date", "pts", "mp")
+    logs = game_logs(spark, data_dir, ["pts", "mp"]).select("player", "date", "pts", "mp")
     return similarity.minmax_scale(similarity.mean_impute(logs, ["pts", "mp"]), ["pts", "mp"])
 
 
 def recency_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """exp(0.0025 * (days_since - the player's latest days_since)) per game row."""
-    logs = game_logs(spark, data_dir)
+    logs = game_logs(spark, data_dir, ["days_since"])
     latest = F.max("days_since").over(Window.partitionBy("player"))
     return logs.select("player", "date",
                        similarity.recency_weight(F.col("days_since"), latest).alias("weight"))
@@ -428,7 +436,7 @@ def recency_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """1 - exp(-0.01 * days_since) per game row."""
-    return game_logs(spark, data_dir).select(
+    return game_logs(spark, data_dir, ["days_since"]).select(
         "player", "date", similarity.sample_weight(F.col("days_since")).alias("weight"))
 
 

@@ -91,24 +91,39 @@ def played_games(logs: DataFrame, keep_scoreless: bool = False) -> DataFrame:
     return out.filter(F.col("fg_percent") != 0)
 
 
-def newest_line_per_key(lines: DataFrame, keys=("player", "date")) -> DataFrame:
-    """One row per key: the line of the latest batch file, then the highest rank, then line id."""
-    payload = [c for c in lines.columns if c not in keys]
+def newest_line_per_key(lines: DataFrame, keys=("player", "date"),
+                        columns: list[str] | None = None) -> DataFrame:
+    """One row per key: the line of the latest batch file, then the highest rank, then line id.
+
+    `columns` are the non-key columns carried along (default: all of them).
+    Which line wins depends only on the batch file, rank and line id, so a
+    caller that needs a few columns gets the same rows with a narrow scan and
+    a narrow shuffle.
+    """
+    payload = [c for c in (lines.columns if columns is None else columns) if c not in keys]
+    if not payload:
+        return lines.select(*keys).distinct()
     order = F.struct(F.col("batch_file"), F.col("rk"), F.col("line_id"))
     picked = (lines.groupBy(*keys)
               .agg(F.max_by(F.struct(*payload), order).alias("_row")))
     return picked.select(*keys, "_row.*")
 
 
-def clean_game_logs(lines: DataFrame, epoch: str = SEASON_EPOCH,
-                    keep_scoreless: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Raw lines -> (game logs unique on (player, date), rejected lines with a reason)."""
+def clean_game_logs(lines: DataFrame, epoch: str = SEASON_EPOCH, keep_scoreless: bool = False,
+                    columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Raw lines -> (game logs unique on (player, date), rejected lines with a reason).
+
+    `columns` limits the game-log columns (player and date are always kept);
+    by default the table has all of GAME_LOG_COLUMNS.
+    """
     typed = typed_game_lines(lines, epoch)
     rejects = typed.filter(F.col("reject_reason").isNotNull()).select(
         "line_id", "batch_file", "reject_reason")
     kept = played_games(typed.filter(F.col("reject_reason").isNull()), keep_scoreless)
-    logs = newest_line_per_key(kept.select(*GAME_LOG_COLUMNS))
-    return logs.select(*GAME_LOG_COLUMNS), rejects
+    wanted = set(GAME_LOG_COLUMNS if columns is None else columns) | {"player", "date"}
+    out = [c for c in GAME_LOG_COLUMNS if c in wanted]
+    logs = newest_line_per_key(kept, columns=out)
+    return logs.select(*out), rejects
 
 
 def history_append(history: DataFrame, batch: DataFrame, keys=("player", "date")) -> DataFrame:
