@@ -654,7 +654,7 @@ def pick_table_report(spark: SparkSession, data_dir: str, bookmaker: str | None
     book = bookmaker or reports.first_bookmaker(stored)
     table = picks.pick_table(_report_day(stored), book)
     out = job_dir(spark, "pick_table")
-    sinks.write_csv(table.coalesce(1), out)
+    sinks.write_csv(table, out)
     return table.select("Player", "Market", "Predicted", "Buffer", "Line")
 
 
@@ -664,7 +664,7 @@ def pick_text_report(spark: SparkSession, data_dir: str, bookmaker: str | None =
     book = bookmaker or reports.first_bookmaker(stored)
     lines = picks.pick_text(_report_day(stored), book)
     out = job_dir(spark, "pick_text")
-    lines.select("text").coalesce(1).write.text(out)
+    lines.select("text").write.text(out)
     return lines
 
 
