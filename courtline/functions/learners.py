@@ -184,12 +184,21 @@ class Perceptron:
             epochs, batch, rate, decay, dropout, hidden)
 
     def _init(self, n_in: int, rng) -> None:
+        """Draw the weights; every parameter is a view into one flat vector `theta`."""
         sizes = [n_in, *self.hidden, 1]
-        self.params = []
+        shapes = []
         for a, b in zip(sizes[:-1], sizes[1:]):
+            shapes += [(a, b), (b,)]
+        self.theta = np.empty(sum(int(np.prod(sh)) for sh in shapes))
+        self.params, start = [], 0
+        for (a, b), bias in zip(shapes[0::2], shapes[1::2]):
             bound = 1.0 / np.sqrt(a)
-            self.params.append(rng.uniform(-bound, bound, (a, b)))
-            self.params.append(rng.uniform(-bound, bound, b))
+            for sh in ((a, b), bias):
+                size = int(np.prod(sh))
+                view = self.theta[start:start + size].reshape(sh)
+                view[...] = rng.uniform(-bound, bound, sh)
+                self.params.append(view)
+                start += size
 
     def _forward(self, x, rng=None):
         w1, b1, w2, b2, w3, b3 = self.params
@@ -207,8 +216,14 @@ class Perceptron:
     def fit(self, x: np.ndarray, y: np.ndarray, w=None, rng=None):
         rng = rng or np.random.default_rng(0)
         self._init(x.shape[1], rng)
-        m = [np.zeros_like(p) for p in self.params]
-        v = [np.zeros_like(p) for p in self.params]
+        theta = self.theta
+        grad = np.empty_like(theta)
+        grads, start = [], 0
+        for p in self.params:
+            grads.append(grad[start:start + p.size].reshape(p.shape))
+            start += p.size
+        m = np.zeros_like(theta)
+        v = np.zeros_like(theta)
         b1, b2, eps, step = 0.9, 0.999, 1e-8, 0
         n = len(y)
         for _ in range(self.epochs):
@@ -221,24 +236,27 @@ class Perceptron:
                 if rmse == 0:
                     continue
                 d_out = (err / (len(idx) * rmse))[:, None]
-                w1, _, w2, _, w3, _ = self.params
-                g_w3, g_b3 = a2.T @ d_out, d_out.sum(0)
+                _, _, w2, _, w3, _ = self.params
+                g_w1, g_b1, g_w2, g_b2, g_w3, g_b3 = grads
+                np.matmul(a2.T, d_out, out=g_w3)
+                g_b3[...] = d_out.sum(0)
                 d_a2 = d_out @ w3.T * (z2 > 0)
-                g_w2, g_b2 = a1.T @ d_a2, d_a2.sum(0)
+                np.matmul(a1.T, d_a2, out=g_w2)
+                g_b2[...] = d_a2.sum(0)
                 d_a1 = d_a2 @ w2.T
                 if mask is not None:
                     d_a1 = d_a1 * mask
                 d_z1 = d_a1 * (z1 > 0)
-                g_w1, g_b1 = xb.T @ d_z1, d_z1.sum(0)
-                grads = [g_w1, g_b1, g_w2, g_b2, g_w3, g_b3]
+                np.matmul(xb.T, d_z1, out=g_w1)
+                g_b1[...] = d_z1.sum(0)
                 step += 1
-                for i, (p, gr) in enumerate(zip(self.params, grads)):
-                    gr = gr + self.decay * p
-                    m[i] = b1 * m[i] + (1 - b1) * gr
-                    v[i] = b2 * v[i] + (1 - b2) * gr * gr
-                    m_hat = m[i] / (1 - b1 ** step)
-                    v_hat = v[i] / (1 - b2 ** step)
-                    self.params[i] = p - self.rate * m_hat / (np.sqrt(v_hat) + eps)
+                # Adam with L2 decay, element-wise over all parameters at once.
+                gr = grad + self.decay * theta
+                m[...] = b1 * m + (1 - b1) * gr
+                v[...] = b2 * v + (1 - b2) * gr * gr
+                m_hat = m / (1 - b1 ** step)
+                v_hat = v / (1 - b2 ** step)
+                theta[...] = theta - self.rate * m_hat / (np.sqrt(v_hat) + eps)
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
