@@ -230,27 +230,33 @@ SELECT event_id, commence_time FROM days
 WHERE day = (SELECT max(day) FROM days)
   AND commence_time <= (day + INTERVAL 1 DAY)::TIMESTAMP + INTERVAL 5 HOUR"""
 
-BOXSCORE_FLATTEN_SQL = """
-WITH _box AS (
-  SELECT payload_seq,
+BOXSCORE_CTES = """_box AS (
+  SELECT payload_seq, game_id, fetched_at,
          from_json(body, '{"boxscore":{"players":[{"team":{"displayName":"VARCHAR"},"statistics":[{"athletes":[{"athlete":{"displayName":"VARCHAR"},"stats":["VARCHAR"]}]}]}]}}') AS b
   FROM live_box_payloads
   WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 ),
 _box_teams AS (
-  SELECT payload_seq, generate_subscripts(coalesce(b.boxscore.players, []), 1) - 1 AS team_pos,
+  SELECT payload_seq, game_id, fetched_at,
+         generate_subscripts(coalesce(b.boxscore.players, []), 1) - 1 AS team_pos,
          unnest(coalesce(b.boxscore.players, [])) AS t
   FROM _box
 ),
 _box_athletes AS (
-  SELECT payload_seq, team_pos, coalesce(t.team.displayName, 'Unknown Team') AS team,
+  SELECT payload_seq, game_id, fetched_at, team_pos,
+         coalesce(t.team.displayName, 'Unknown Team') AS team,
          flatten(list_transform(coalesce(t.statistics, []), lambda s: coalesce(s.athletes, []))) AS a
   FROM _box_teams
+),
+athletes AS (
+  SELECT payload_seq, game_id, fetched_at, team_pos::INTEGER AS team_pos,
+         athlete_pos::INTEGER AS athlete_pos, team,
+         coalesce(x.athlete.displayName, 'Unknown Player') AS player, x.stats AS stats
+  FROM (SELECT *, generate_subscripts(a, 1) - 1 AS athlete_pos, unnest(a) AS x FROM _box_athletes)
 )
-SELECT payload_seq, team_pos::INTEGER AS team_pos, athlete_pos::INTEGER AS athlete_pos, team,
-       coalesce(x.athlete.displayName, 'Unknown Player') AS player, x.stats AS stats
-FROM (SELECT *, generate_subscripts(a, 1) - 1 AS athlete_pos, unnest(a) AS x FROM _box_athletes)
 """
+BOXSCORE_FLATTEN_SQL = ("WITH " + BOXSCORE_CTES
+                        + "SELECT payload_seq, team_pos, athlete_pos, team, player, stats FROM athletes")
 KEYED_JSON_SCAN_SQL = "WITH " + INJURY_ELEMENTS_CTES + """
 SELECT payload_seq, pos::INTEGER AS pos, e.player AS player, e.team AS team, e.status AS status
 FROM injury_elements"""
