@@ -86,20 +86,25 @@ def _best_split(x: np.ndarray, sorted_rows: np.ndarray, g: np.ndarray, h: np.nda
 
 
 def fit_tree(x: np.ndarray, g: np.ndarray, h: np.ndarray, max_depth: int | None,
-             lam: float = 0.0, min_child: float = 1.0) -> Tree:
+             lam: float = 0.0, min_child: float = 1.0, order: np.ndarray | None = None) -> Tree:
     """Grow a tree on gradients `g` and hessians `h`; leaf value -sum(g) / (sum(h) + lam).
 
-    Each feature's rows are sorted once. A node holds its rows sorted by every
-    feature; a split partitions that order stably into the two children, so
-    no node sorts again and the work per node is proportional to its rows.
+    Each feature's rows are sorted once (`order`, from `np.argsort(x, axis=0,
+    kind="stable")`, may be passed in when many trees share `x`). A node holds
+    its rows sorted by every feature; a split partitions that order stably into
+    the two children, so no node sorts again and the work per node is
+    proportional to its rows. `tree.fitted` holds each training row's leaf value.
     """
     tree = Tree()
     n = len(x)
     left_side = np.zeros(n, dtype=bool)
+    tree.fitted = np.empty(n)
 
     def leaf(rows: np.ndarray) -> int:
         denom = h[rows].sum() + lam
-        return tree._add(float(-g[rows].sum() / denom) if denom > 0 else 0.0)
+        value = float(-g[rows].sum() / denom) if denom > 0 else 0.0
+        tree.fitted[rows] = value
+        return tree._add(value)
 
     def grow(node: int, rows: np.ndarray, sorted_rows: np.ndarray, depth: int) -> None:
         if (max_depth is not None and depth >= max_depth) or len(rows) < 2:
@@ -123,7 +128,9 @@ def fit_tree(x: np.ndarray, g: np.ndarray, h: np.ndarray, max_depth: int | None,
         grow(tree.right[node], right_rows,
              sorted_rows[~in_left].reshape(n_features, len(right_rows)), depth + 1)
 
-    grow(leaf(np.arange(n)), np.arange(n), np.argsort(x, axis=0, kind="stable").T, 0)
+    if order is None:
+        order = np.argsort(x, axis=0, kind="stable")
+    grow(leaf(np.arange(n)), np.arange(n), order.T, 0)
     return tree
 
 
@@ -140,11 +147,12 @@ class Boosted:
         total = w.sum()
         self.base = float((w * y).sum() / total) if total != 0 else float(y.mean())
         pred = np.full(len(y), self.base)
+        order = np.argsort(x, axis=0, kind="stable")
         self.trees = []
         for _ in range(self.rounds):
-            tree = fit_tree(x, w * (pred - y), w, self.depth, self.lam, self.min_child)
+            tree = fit_tree(x, w * (pred - y), w, self.depth, self.lam, self.min_child, order)
             self.trees.append(tree)
-            pred = pred + self.rate * tree.predict(x)
+            pred = pred + self.rate * tree.fitted
         return self
 
     def predict(self, x: np.ndarray) -> np.ndarray:
