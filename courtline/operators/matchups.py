@@ -99,3 +99,16 @@ def serving_features(props: DataFrame, means: DataFrame, form: DataFrame) -> Dat
     f = form.select("player", "mp", "plus_minus")
     out = props.join(m, ["team", "opp"], "left").join(f, "player", "left")
     return out.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in POSITION_COLUMNS})
+
+
+# Reference SQL (DuckDB) for matchup_rosters; needs the `logs`, `props` and
+# `latest_team` CTEs first (see `odds.PROPS_CTES`).
+def _roster_side_sql(side: str, roster_of: str, versus: str, stats: list[str]) -> str:
+    values = ", ".join(f"('{s}')" for s in stats)
+    return (f"SELECT m.team, m.opp, '{side}' AS side, t.player, m.{versus} AS versus, s.stat "
+            f"FROM (SELECT DISTINCT team, opp FROM props) m "
+            f"JOIN latest_team t ON t.team = m.{roster_of} CROSS JOIN (VALUES {values}) s(stat)")
+
+
+MATCHUP_ROSTERS_SQL = (_roster_side_sql("teammates", "team", "opp", TEAM_STATS) + "\nUNION ALL\n"
+                       + _roster_side_sql("opponents", "opp", "team", OPPONENT_STATS))

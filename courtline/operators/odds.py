@@ -182,3 +182,8 @@ SELECT bookmaker, game_id, player, market,
        WHEN over IS NULL AND under IS NULL THEN 'missing_price'
        WHEN line IS NULL OR isnan(line) OR line = 0 THEN 'bad_line' END AS reject_reason
 FROM props"""
+
+# Needs the `logs` CTE first: game rows of players with props against a prop opponent.
+PLAYER_HISTORY_SQL = PROPS_CTES + """
+SELECT l.player, l.date, l.opp, l.pts FROM logs l
+WHERE EXISTS (SELECT 1 FROM props p WHERE p.player = l.player AND p.opp = l.opp)"""
