@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.functions import parse
 from courtline.schemas import (
     INT_COLUMNS, LEGACY_TEAM_CODES, MARKET_PARTS, RATE_COLUMNS, RATE_TYPE, RATING_COLUMNS,
-    RATING_TYPE, SEASON_EPOCH, SUM_MARKETS,
+    RATING_TYPE, RAW_COLUMNS, SEASON_EPOCH, SUM_MARKETS,
 )
 
 # Columns of the stored game-log table, in order. The last three are lineage:
@@ -189,6 +189,35 @@ SELECT line_id, batch_file,
 FROM box_score_lines
 """
 
+def _typed_value_sql(name: str) -> str | None:
+    """SQL of a raw column's typed value, None for text columns."""
+    if name == "game_date":
+        m = _missing_sql(name)
+        return (f"CASE WHEN regexp_matches({m}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+                f"THEN TRY_CAST({m} AS DATE) END")
+    if name in INT_COLUMNS:
+        return _int_sql(name)
+    for cols, dtype in ((RATE_COLUMNS, RATE_TYPE), (RATING_COLUMNS, RATING_TYPE)):
+        if name in cols:
+            p, sc = dtype[dtype.index("(") + 1:-1].split(",")
+            return _dec_sql(name, int(p), int(sc))
+    return None
+
+
+def _typed_log_load_sql(columns=RAW_COLUMNS) -> str:
+    """Strict typed load: a present cell that fails its type names the line's reject reason."""
+    typed = {c: _typed_value_sql(c) for c in columns if c != "rk"}
+    out_name = {"game_date": "date"}
+    whens = " ".join(f"WHEN {_missing_sql(c)} IS NOT NULL AND ({v}) IS NULL "
+                     f"THEN '{out_name.get(c, c)}'" for c, v in typed.items() if v is not None)
+    return (f"SELECT line_id, {typed['game_date']} AS date, {typed['mp']} AS mp, "
+            f"{typed['fg_percent']} AS fg_percent, CASE {whens} END AS reject_reason "
+            "FROM box_score_lines")
+
+
+# For raw_logs.typed_log_load.
+TYPED_LOG_LOAD_SQL = _typed_log_load_sql()
+
 CLEAN_LOGS_CTE = f"""
 WITH typed AS ({TYPED_LINES_SQL}),
 kept AS (
