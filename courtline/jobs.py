@@ -449,19 +449,21 @@ def centroid_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of each of the player's games to the centroid of their games against the
     prop's opponent, per prop request."""
     s = Slate(spark, data_dir)
-    return similarity.centroid_distance(s.logs, _prop_requests(s))
+    return similarity.centroid_distance(s.logs, _prop_requests(s), feats=s.similarity_features)
 
 
 def nearest_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 games nearest to each prop request's centroid."""
     s = Slate(spark, data_dir)
-    return similarity.nearest_games(similarity.centroid_distance(s.logs, _prop_requests(s)))
+    return similarity.nearest_games(similarity.centroid_distance(
+        s.logs, _prop_requests(s), feats=s.similarity_features))
 
 
 def similar_game_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean target of the 10 most similar games per prop request; NULL if never met."""
     s = Slate(spark, data_dir)
-    return similarity.similar_game_forecast(s.logs, _prop_requests(s))
+    return similarity.similar_game_forecast(s.logs, _prop_requests(s),
+                                            feats=s.similarity_features)
 
 
 # ---------------------------------------------------------------- serving context

@@ -75,15 +75,20 @@ def weighted_features(logs: DataFrame, cols=SIMILARITY_COLUMNS, key: str = "play
 
 
 def centroid_distance(logs: DataFrame, requests: DataFrame, cols=SIMILARITY_COLUMNS,
-                      rate: float = RECENCY_RATE) -> DataFrame:
+                      rate: float = RECENCY_RATE, feats: DataFrame | None = None) -> DataFrame:
     """Distance of every game of the player to the centroid of their games against `opp`.
 
     `requests` holds (player, opp, stat); `stat` is one of `cols` and is left
     out of the distance. Requests whose player never met the opponent get no
     rows. Distances are rounded to 9 decimals so that ranking does not depend
     on the last bits of the summation order.
+
+    The weighted features feed both the centroids and the candidate games.
+    Pass them as `feats` (from `weighted_features`, e.g. stored once) so that
+    the per-player windows and their shuffle run once instead of per branch.
     """
-    feats = weighted_features(logs, cols, rate=rate)
+    if feats is None:
+        feats = weighted_features(logs, cols, rate=rate)
     fcols = [f"f_{c}" for c in cols]
     req = requests.select("player", "opp", "stat").distinct()
     centroids = (feats.join(req.select("player", "opp").distinct(), ["player", "opp"], "left_semi")
@@ -113,9 +118,9 @@ def nearest_games(distances: DataFrame, k: int = 10) -> DataFrame:
 
 
 def similar_game_forecast(logs: DataFrame, requests: DataFrame, k: int = 10,
-                          cols=SIMILARITY_COLUMNS) -> DataFrame:
+                          cols=SIMILARITY_COLUMNS, feats: DataFrame | None = None) -> DataFrame:
     """Mean raw target over the k most similar games; NULL if the player never met `opp`."""
-    near = nearest_games(centroid_distance(logs, requests, cols), k)
+    near = nearest_games(centroid_distance(logs, requests, cols, feats=feats), k)
     means = near.groupBy("player", "opp", "stat").agg(F.avg("target").alias("forecast"),
                                                       F.count("*").alias("games"))
     return (requests.select("player", "opp", "stat").distinct()

@@ -48,6 +48,15 @@ class Slate:
         """Player profiles after position overrides, stored."""
         return store(self.spark, profiles.player_profiles(self.overridden_logs), "profiles")
 
+    @cached_property
+    def similarity_features(self) -> DataFrame:
+        """Imputed, scaled, recency-weighted similarity columns per game, stored.
+
+        Centroids and candidate games both read them, so the per-player
+        windows run once.
+        """
+        return store(self.spark, similarity.weighted_features(self.logs), "similarity_features")
+
     @cached_property
     def teams_of_players(self) -> DataFrame:
         return profiles.latest_team(self.logs)
@@ -95,7 +104,8 @@ class Slate:
     def adjusted(self, props: DataFrame | None = None) -> DataFrame:
         req = self.roster_requests(props)
         sim = similarity.similar_game_forecast(
-            self.logs, req.select("player", F.col("versus").alias("opp"), "stat"))
+            self.logs, req.select("player", F.col("versus").alias("opp"), "stat"),
+            feats=self.similarity_features)
         return matchups.injury_adjusted_forecast(req, sim, self.profiles, self.status)
 
     def position_means(self, props: DataFrame | None = None) -> DataFrame:
