@@ -277,3 +277,15 @@ zero_filled AS (
 ROSTER_ZERO_FILL_SQL = ROSTER_ZERO_FILL_CTES + "SELECT * FROM zero_filled"
 ROSTER_CONTAINS_SQL = (ROSTER_ZERO_FILL_CTES
                        + "SELECT player, date, team, opp FROM zero_filled WHERE side = 'teammates'")
+
+
+def _side_map_sql(side: str, value: str) -> str:
+    entries = f"list({{'k': player, 'v': {value}}} ORDER BY player) FILTER (WHERE side = '{side}')"
+    return f"coalesce(map_from_entries({entries}), MAP {{}})"
+
+
+GAME_STAT_MAPS_SQL = ROSTER_ZERO_FILL_CTES + f"""
+SELECT date, team, opp, {_side_map_sql('teammates', 'pts')} AS teammates_points,
+       {_side_map_sql('opponents', 'blk')} AS opponents_blocks
+FROM zero_filled GROUP BY date, team, opp
+"""
