@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from courtline.operators import similarity
@@ -50,3 +52,52 @@ def test_nearest_keeps_k(spark):
     requests = spark.createDataFrame([("P", "X", "trb")], "player string, opp string, stat string")
     near = similarity.nearest_games(similarity.centroid_distance(logs, requests))
     assert near.count() == 10
+
+
+def _brute_force_forecast(pdf, player, opp, stat, cols, k=10):
+    """The similar-game forecast computed directly with pandas and NumPy."""
+    g = pdf[pdf.player == player].copy()
+    x = g[cols].astype(float)
+    x = x.fillna(x.mean()).fillna(0.0)
+    span = x.max() - x.min()
+    x = ((x - x.min()) / span.where(span != 0)).fillna(0.0)
+    x = x.mul(np.exp(similarity.RECENCY_RATE * (g.days_since - g.days_since.max())), axis=0)
+    met = (g.opp == opp).to_numpy()
+    if not met.any():
+        return None
+    keep = [c for c in cols if c != stat]
+    centroid = x[met].mean()
+    dist = np.sqrt(((x[keep] - centroid[keep]) ** 2).sum(axis=1)).round(similarity.DISTANCE_DP)
+    order = sorted(range(len(g)), key=lambda i: (dist.iloc[i], g.date.iloc[i]))[:k]
+    target = g[stat].iloc[order].astype(float)
+    return None if target.isna().all() else float(target.mean())
+
+
+def test_forecast_equals_brute_force(spark):
+    # Made-up game logs: three players, four opponents, some missing values.
+    cols = similarity.SIMILARITY_COLUMNS
+    rng = np.random.default_rng(7)
+    rows = []
+    for player in ("P", "Q", "R"):
+        for day in range(1, 29):
+            values = [None if rng.random() < 0.1 else float(rng.integers(0, 40)) for _ in cols]
+            if player == "R":
+                values[cols.index("ast")] = 3.0
+            rows.append((player, dt.date(2024, 1, day), "WXYZ"[int(rng.integers(0, 4))],
+                         day * 3, *values))
+    schema = "player string, date date, opp string, days_since int, " + ", ".join(
+        f"{c} double" for c in cols)
+    logs = spark.createDataFrame(rows, schema)
+    wanted = [(p, o, s) for p in ("P", "Q", "R") for o in ("W", "Z", "V")
+              for s in ("pts", "ast", "p_r_a")]
+    requests = spark.createDataFrame(wanted, "player string, opp string, stat string")
+    got = {(r.player, r.opp, r.stat): r.forecast
+           for r in similarity.similar_game_forecast(logs, requests).collect()}
+    pdf = pd.DataFrame(rows, columns=["player", "date", "opp", "days_since", *cols])
+    assert len(got) == len(wanted)
+    for key in wanted:
+        want = _brute_force_forecast(pdf, *key, cols)
+        if want is None:
+            assert got[key] is None, key
+        else:
+            assert math.isclose(got[key], want, rel_tol=1e-9, abs_tol=1e-9), key
