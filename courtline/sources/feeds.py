@@ -9,7 +9,7 @@ rows and is reported by the `*_quarantine` functions instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +76,16 @@ def _parsed_objects(payloads: DataFrame, schema: T.StructType) -> DataFrame:
     return payloads.withColumn("b", parse_object(F.col("body"), schema)).drop("body")
 
 
+def _if_parsed(array: Column) -> Column:
+    """`array` of a body that parsed, NULL (no rows when exploded) for a malformed one.
+
+    Dropping malformed bodies inside the explode, rather than with a filter,
+    keeps the JSON parse in one projection: a filter pushed below it would
+    repeat the parse.
+    """
+    return F.when(F.col(f"b.{_CORRUPT}").isNull(), array)
+
+
 def odds_quarantine(payloads: DataFrame) -> DataFrame:
     """Odds payloads whose body is not a JSON object, with a reason."""
     return (_parsed_objects(payloads, ODDS_BODY)
@@ -92,13 +102,12 @@ def odds_flatten(payloads: DataFrame) -> DataFrame:
     order. Game and market come from the request (the payload row), teams
     from the body.
     """
-    parsed = (_parsed_objects(payloads.select("payload_seq", "game_id", "market_key", "body"),
-                              ODDS_BODY)
-              .filter(F.col(f"b.{_CORRUPT}").isNull()))
+    parsed = _parsed_objects(payloads.select("payload_seq", "game_id", "market_key", "body"),
+                             ODDS_BODY)
     books = parsed.select("payload_seq", "game_id", "market_key",
                           F.col("b.home_team").alias("home_team"),
                           F.col("b.away_team").alias("away_team"),
-                          F.posexplode("b.bookmakers").alias("book_pos", "book"))
+                          F.posexplode(_if_parsed(F.col("b.bookmakers"))).alias("book_pos", "book"))
     outcomes = F.flatten(F.transform(F.coalesce("book.markets", F.array()),
                                      lambda m: F.coalesce(m["outcomes"], F.array())))
     quotes = books.select("payload_seq", "book_pos", "game_id", "market_key", "home_team",
@@ -120,9 +129,9 @@ def injury_quarantine(payloads: DataFrame) -> DataFrame:
 
 def injury_feed_scan(payloads: DataFrame) -> DataFrame:
     """One row per element of every parsable injury payload, with its 0-based position."""
-    parsed = (payloads.select("payload_seq", "fetched_at",
-                              parse_array(F.col("body"), INJURY_BODY).alias("b"))
-              .filter(F.col("b").isNotNull()))
+    # An unparsable body is NULL and explodes to no rows.
+    parsed = payloads.select("payload_seq", "fetched_at",
+                             parse_array(F.col("body"), INJURY_BODY).alias("b"))
     return parsed.select("payload_seq", "fetched_at", F.posexplode("b").alias("pos", "e")).select(
         "payload_seq", F.col("pos").cast("int").alias("pos"), "fetched_at",
         F.col("e.player").alias("player"), F.col("e.team").alias("team"),
@@ -137,12 +146,11 @@ def boxscore_flatten(payloads: DataFrame) -> DataFrame:
     names become 'Unknown Team' / 'Unknown Player'. Pre-game and invalid
     bodies give no rows.
     """
-    parsed = (_parsed_objects(payloads.select("payload_seq", "game_id", "fetched_at", "body"),
-                              BOXSCORE_BODY)
-              .filter(F.col(f"b.{_CORRUPT}").isNull()))
+    parsed = _parsed_objects(payloads.select("payload_seq", "game_id", "fetched_at", "body"),
+                             BOXSCORE_BODY)
+    players = _if_parsed(F.coalesce("b.boxscore.players", F.array()))
     teams = parsed.select("payload_seq", "game_id", "fetched_at",
-                          F.posexplode(F.coalesce("b.boxscore.players", F.array()))
-                          .alias("team_pos", "t"))
+                          F.posexplode(players).alias("team_pos", "t"))
     athletes = F.flatten(F.transform(F.coalesce("t.statistics", F.array()),
                                      lambda s: F.coalesce(s["athletes"], F.array())))
     rows = teams.select("payload_seq", "game_id", "fetched_at", "team_pos",
