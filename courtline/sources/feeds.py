@@ -129,10 +129,15 @@ def injury_quarantine(payloads: DataFrame) -> DataFrame:
 
 def injury_feed_scan(payloads: DataFrame) -> DataFrame:
     """One row per element of every parsable injury payload, with its 0-based position."""
-    # An unparsable body is NULL and explodes to no rows.
+    # An unparsable body is NULL. The outer explode gives it (and an empty body) one
+    # row without a position, dropped after the explode: a plain explode would let
+    # Spark infer a non-empty filter below the parse and parse every body twice.
     parsed = payloads.select("payload_seq", "fetched_at",
                              parse_array(F.col("body"), INJURY_BODY).alias("b"))
-    return parsed.select("payload_seq", "fetched_at", F.posexplode("b").alias("pos", "e")).select(
+    elements = (parsed.select("payload_seq", "fetched_at",
+                              F.posexplode_outer("b").alias("pos", "e"))
+                .filter(F.col("pos").isNotNull()))
+    return elements.select(
         "payload_seq", F.col("pos").cast("int").alias("pos"), "fetched_at",
         F.col("e.player").alias("player"), F.col("e.team").alias("team"),
         F.col("e.status").alias("status"))
