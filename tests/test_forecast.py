@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from courtline.functions.learners import Boosted, Forest, Perceptron
+from courtline.functions.learners import Boosted, Forest, Perceptron, fit_tree
 from courtline.operators import forecast
 
 
@@ -85,3 +85,23 @@ def test_grouped_fit_returns_null_below_two_training_rows(spark):
     got = {r.player: r.pred for r in forecast.grouped_fit(rows, "boosted")
            .filter("role = 'serve'").collect()}
     assert got["P"] is None and got["Q"] is not None
+
+
+def test_stump_matches_exhaustive_split_search():
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(60, 5))
+    y = 3.0 * (x[:, 2] > 0.3) + rng.normal(scale=0.1, size=60)
+    base = y.mean()
+    tree = fit_tree(x, base - y, np.ones(60), max_depth=1)
+    best = None
+    for f in range(x.shape[1]):
+        values = np.sort(x[:, f])
+        for t in (values[:-1] + values[1:]) / 2:
+            left = x[:, f] <= t
+            sse = ((y[left] - y[left].mean()) ** 2).sum() + ((y[~left] - y[~left].mean()) ** 2).sum()
+            if best is None or sse < best[0]:
+                best = (sse, f, t, y[left].mean(), y[~left].mean())
+    _, f, t, left_mean, right_mean = best
+    assert tree.feature[0] == f and np.isclose(tree.threshold[0], t)
+    assert np.isclose(base + tree.value[tree.left[0]], left_mean)
+    assert np.isclose(base + tree.value[tree.right[0]], right_mean)
