@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import line_dedup, packing, secret_scan, toxicity
+from courtline.llm import decontaminate, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, toxicity
 from courtline.sources.tables import read_table
 
 
@@ -26,3 +26,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and the digest of the rest."""
     return line_dedup.line_dedup_report(read_table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in long strings that occur anywhere else."""
+    return repeats.repeat_report(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of benchmark items."""
+    return decontaminate.contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and the quality verdict for every document."""
+    return quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_report(read_table(spark, data_dir, "documents"))

@@ -78,6 +78,11 @@ class TextBlock:
                       out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * down[starts])
 
+    def keys(self, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """One 64-bit key for a text number and a hash; keys sort by text."""
+        bits = np.uint64(self.n_rows.bit_length())
+        return (text.astype(np.uint64) << (np.uint64(64) - bits)) | (hashes >> bits)
+
     def words(self, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every word between separator bytes."""
         edges = np.flatnonzero(np.diff(separators[self.data].view(np.int8))) + 1

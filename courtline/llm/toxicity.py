@@ -51,8 +51,7 @@ def subwords(block: TextBlock, p: ToxicityParameters) -> tuple[np.ndarray, np.nd
     """Bucket and text number of each n-gram of each text's distinct words, ordered by text."""
     block = block.lower()
     starts, ends, text = block.words(PUNCTUATION)
-    key = (block.span_hashes(starts, ends) >> np.uint64(24)) | (text.astype(np.uint64) << np.uint64(40))
-    _, first = np.unique(key, return_index=True)
+    _, first = np.unique(block.keys(text, block.span_hashes(starts, ends)), return_index=True)
     first.sort()
     starts, sizes, text = starts[first] - 1, ends[first] - starts[first] + 2, text[first]
     at = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
