@@ -147,7 +147,7 @@ def _repeats(surroundings: DataFrame) -> DataFrame:
             if rows is None or not rows.num_rows:
                 continue
             grams = np.asarray(rows["gram"])
-            ends = np.append(np.flatnonzero(np.diff(grams)) + 1, [len(grams)] if batch is None else [])
+            ends = np.append(np.flatnonzero(np.diff(grams)) + 1, np.array([len(grams)] * (batch is None), np.int64))
             whole = int(ends[-1]) if len(ends) else 0
             rest = rows.slice(whole)
             if not whole:
