@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from courtline.sources.tables import store
 
 PHRASE_WORDS = 10
-RARE_TERMS = 3
 SLOP = 8
-"""For proximity matches, how many words the rare terms may be out of place."""
+"""For proximity matches, about how many words the rare terms may be out of place."""
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -28,7 +27,8 @@ def words_of(text: Column) -> Column:
 
 
 def _tokens(docs: DataFrame) -> DataFrame:
-    return docs.select(*_key(), F.posexplode(words_of(F.col("text"))).alias("position", "term"))
+    words = docs.select(*_key(), words_of(F.col("text")).alias("words"))
+    return words.select("doc_id", "text_hash", F.posexplode("words").alias("position", "term"))
 
 
 def _key() -> list[Column]:
@@ -47,35 +47,39 @@ def phrases_of(items: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     return said.select("item_id", F.explode(runs).alias("terms")).select("item_id", F.xxhash64("terms").alias("phrase"), "terms")
 
 
-def rare_terms(docs: DataFrame, phrases: DataFrame, n: int = RARE_TERMS) -> DataFrame:
-    """The `n` terms of each phrase that the documents have least: phrase, size, rank, offset, term.
+def rare_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The two terms of each phrase that the documents have least: phrase, rank (0 or 1), offset, term.
 
-    Phrases with a term that no document has are left out.
+    Phrases with a term that no document has are left out; a phrase of one word has it twice.
     """
     terms = phrases.select("phrase", "terms").dropDuplicates(["phrase"]).select(
         "phrase", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "term"))
     counts = _tokens(docs).join(terms.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     ranked = terms.join(counts, "term").groupBy("phrase", "size").agg(
         F.sort_array(F.collect_list(F.struct("n", "offset", "term"))).alias("found")).where(F.size("found") == F.col("size"))
-    return ranked.select("phrase", "size", F.least(F.col("size"), F.lit(n)).alias("n_rare"),
-                         F.posexplode(F.slice("found", 1, n)).alias("rank", "t")).select(
-        "phrase", "size", "n_rare", "rank", "t.offset", "t.term")
+    two = F.slice(F.concat("found", "found"), 1, 2)
+    return ranked.select("phrase", F.posexplode(two).alias("rank", "t")).select("phrase", "rank", "t.offset", "t.term")
 
 
-def matches(postings: DataFrame, rare: DataFrame, slop: int = 0) -> DataFrame:
-    """Documents and places where all rare terms of a phrase stand at their offsets.
+def intersect_postings(postings: DataFrame, rare: DataFrame) -> DataFrame:
+    """Where both rare terms of a phrase stand close together, after moving each by its offset.
 
-    With `slop`, the terms may be up to that many words out of place, and `start` is
-    approximate.
+    Gives doc_id, text_hash, phrase and `starts`: where the terms agree exactly on the
+    phrase's start, which is empty for mere proximity matches. Positions fall into cells of
+    `SLOP` words and the rarest term also visits the neighbouring cells, so the work
+    grows with the postings even where two words fill a document.
     """
     moved = postings.join(rare, "term").withColumn("start", F.col("position") - F.col("offset"))
-    if slop:
-        cell = F.floor(F.col("start") / slop)
-        moved = moved.withColumn("start", F.explode(F.array(cell * slop, (cell + 1) * slop)))
-    seen = moved.groupBy("doc_id", "text_hash", "phrase", "size", "n_rare", "start").agg(
-        F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"))
-    return seen.where("ranks = shiftleft(1, n_rare) - 1").select(
-        "doc_id", "text_hash", "phrase", "size", "start")
+    cell = F.floor(F.col("start") / SLOP).cast("int")
+    cells = moved.select("doc_id", "text_hash", "phrase", "rank", "start", F.explode(
+        F.when(F.col("rank") == 0, F.array(cell - 1, cell, cell + 1)).otherwise(F.array(cell))).alias("cell"))
+
+    def starts(rank: int) -> Column:
+        return F.collect_set(F.when(F.col("rank") == rank, F.col("start")))
+
+    met = cells.groupBy("doc_id", "text_hash", "phrase", "cell").agg(starts(0).alias("a"), starts(1).alias("b"))
+    return met.where((F.size("a") > 0) & (F.size("b") > 0)).select(
+        "doc_id", "text_hash", "phrase", F.filter(F.array_intersect("a", "b"), lambda x: x >= 0).alias("starts"))
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -91,17 +95,21 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     rare = store(spark, rare_terms(docs, phrases), "rare_terms")
     postings = store(spark, _tokens(docs).join(rare.select("term").distinct(), "term"), "postings")
     key = ["doc_id", "text_hash"]
-    near = matches(postings, rare, SLOP).groupBy(*key).agg(F.count_distinct("phrase").alias("n_near"))
-    found = matches(postings, rare).where("start >= 0").groupBy(*key).agg(
-        F.collect_list(F.struct("start", "size", "phrase")).alias("candidates"))
-    found = found.join(near, [found[c].eqNullSafe(near[c]) for c in key], "left").select(
-        *(found[c].alias(f"_{c}") for c in key), "candidates", "n_near")
-
-    texts = docs.select(*_key(), words_of(F.col("text")).alias("words"))
-    same = [texts[c].eqNullSafe(found[f"_{c}"]) for c in key]
-    exact = F.filter("candidates", lambda c: F.xxhash64(F.slice("words", c.start + 1, c["size"])) == c.phrase)
+    met = intersect_postings(postings, rare)
+    sizes = phrases.select("phrase", F.size("terms").alias("size")).distinct()
+    found = met.join(sizes, "phrase").groupBy(*key).agg(
+        F.count_distinct("phrase").alias("n_near"),
+        F.collect_list(F.when(F.size("starts") > 0, F.struct("starts", "size", "phrase"))).alias("candidates"),
+    ).withColumnsRenamed({c: f"_{c}" for c in key})
+
+    same = [docs["doc_id"].eqNullSafe(found["_doc_id"]), F.xxhash64(docs["text"]) == found["_text_hash"]]
+    texts = docs.select("doc_id", "text").join(found, same, "left").select(
+        *_key(), words_of(F.col("text")).alias("words"), "candidates", "n_near")
+    places_of = F.flatten(F.transform("candidates", lambda c: F.transform(
+        c.starts, lambda x: F.struct(x.alias("start"), c["size"].alias("size"), c.phrase.alias("phrase")))))
+    exact = F.filter(places_of, lambda c: F.xxhash64(F.slice("words", c.start + 1, c["size"])) == c.phrase)
     places = F.array_distinct(F.flatten(F.transform("exact", lambda c: F.sequence(c.start, c.start + c["size"] - 1))))
-    counted = store(spark, texts.join(found, same, "left").select(
+    counted = store(spark, texts.select(
         *key, F.greatest(F.size("words"), F.lit(0)).cast("long").alias("n_words"), exact.alias("exact"), "n_near").select(
         *key, "n_words", F.coalesce(F.size(places), F.lit(0)).cast("long").alias("n_hit"),
         F.array_distinct("exact.phrase").alias("phrases"), F.coalesce("n_near", F.lit(0)).alias("n_near")), "benchmark_hits")

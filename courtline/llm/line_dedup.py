@@ -87,8 +87,8 @@ def shared_lines(docs: DataFrame) -> DataFrame:
 
     every = F.transform(F.split("text", "\n", -1), known)
     lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"),
-                        F.posexplode(F.filter(every, lambda x: x.words > 0)).alias("line", "l"))
-    lines = lines.select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
+                        F.filter(every, lambda x: x.words > 0).alias("lines"))
+    lines = lines.select("doc", F.posexplode("lines").alias("line", "l")).select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
     same = Window.partitionBy("doc", "hash")
     lines = lines.withColumns({
         "nth": F.row_number().over(same.orderBy("line")), "times": F.count(F.lit(1)).over(same)})

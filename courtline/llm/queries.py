@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import decontaminate, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, toxicity
+from courtline.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, toxicity
 from courtline.sources.tables import read_table
 
 
@@ -46,3 +46,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_report(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to a model learned from six sevenths of them."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"))
