@@ -534,15 +534,7 @@ def holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.holdout_error(Slate(spark, data_dir).predictions("boosted"))
 
 
-def _latest_game(spark: SparkSession, data_dir: str, per_game: DataFrame) -> DataFrame:
-    """Per (player, market), the forecast for the prop game that starts last."""
-    events = read_table(spark, data_dir, "game_events").select(
-        F.col("event_id").alias("game_id"), "commence_time")
-    w = Window.partitionBy("player", "market").orderBy(F.col("commence_time").desc_nulls_last(),
-                                                       F.col("game_id").desc())
-    return (per_game.join(events, "game_id", "left")
-            .withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("player", "market", "predicted", "error"))
+GAME_FORECAST = ["game_id", "player", "market", "predicted", "error"]
 
 
 def _forecasts(spark: SparkSession, data_dir: str, learner: str, s: Slate | None = None,
@@ -566,34 +558,35 @@ def _forecasts(spark: SparkSession, data_dir: str, learner: str, s: Slate | None
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree forecast and holdout RMSE per eligible (player, market)."""
-    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "boosted"))
+    """Boosted-tree forecast and holdout RMSE for every eligible game, player and market."""
+    return _forecasts(spark, data_dir, "boosted").select(*GAME_FORECAST)
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random-forest forecast and holdout MAE per eligible (player, market)."""
-    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "forest"))
+    """Random-forest forecast and holdout MAE for every eligible game, player and market."""
+    return _forecasts(spark, data_dir, "forest").select(*GAME_FORECAST)
 
 
 def weighted_boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-weighted boosted forecast (1 dp) and ceil of its holdout RMSE."""
-    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "weighted_boosted"))
+    return _forecasts(spark, data_dir, "weighted_boosted").select(*GAME_FORECAST)
 
 
 def mlp_forecast(spark: SparkSession, data_dir: str, epochs: int = 10_000) -> DataFrame:
     """Neural-network forecast and holdout RMSE, both to the nearest 0.5."""
-    return _latest_game(spark, data_dir, _forecasts(spark, data_dir, "mlp", epochs=epochs))
+    return _forecasts(spark, data_dir, "mlp", epochs=epochs).select(*GAME_FORECAST)
 
 
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest and boosted forecasts of each eligible prop combined by which clears its margin."""
     s = Slate(spark, data_dir)
-    keys = ["player", "market", "game_id"]
-    lines = s.eligible.select(*keys, "line").groupBy(*keys).agg(F.min("line").alias("line"))
-    forest = _forecasts(spark, data_dir, "forest", s).join(lines, keys)
-    boosted = _forecasts(spark, data_dir, "boosted", s)
-    voted = picks.ensemble_vote(forest, boosted, keys)
-    return _latest_game(spark, data_dir, voted)
+    keys = ["game_id", "player", "market"]
+    lines = s.eligible.select("bookmaker", *keys, "line")
+    error = F.col("error") * F.when(F.col("market") == "tpm", 0.8).otherwise(1.0)
+    forest, boosted = (_forecasts(spark, data_dir, learner, s).withColumn("error", error).join(lines, keys)
+                       for learner in ("forest", "boosted"))
+    return picks.ensemble_vote(forest, boosted, ["bookmaker", *keys]).select(
+        "bookmaker", *keys, "line", "predicted", "error")
 
 
 # ---------------------------------------------------------------- picks
@@ -628,7 +621,7 @@ def daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_keyed_json(stored.select("bookmaker", "player", "game", "market", "line", "bet",
                                          "odds", "last_ten_val", "last_ten", "game_id"),
                            "bookmaker", f"{out}/json", chunk=["game_id"])
-    reports.write_reports(reports.latest_day(stored), out)
+    reports.write_reports(stored, out)
     return stored.select(*PICK_COLUMNS)
 
 
@@ -645,29 +638,31 @@ def best_pick_per_player(spark: SparkSession, data_dir: str) -> DataFrame:
         "bookmaker", "player", "market", "score")
 
 
-def _report_day(stored_picks: DataFrame) -> DataFrame:
-    """Each bookmaker's picks of its latest pick day (a report covers one slate)."""
-    return reports.latest_day(stored_picks)
+def _of_day(stored_picks: DataFrame, game_day: str | None) -> DataFrame:
+    """The picks of one game day, or all of them."""
+    return stored_picks if game_day is None else stored_picks.filter(F.col("game_day") == F.lit(game_day).cast("date"))
 
 
-def pick_table_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None) -> DataFrame:
-    """One bookmaker's picks of its latest slate as the nine-column table, written as CSV."""
+def pick_table_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None,
+                      game_day: str | None = None) -> DataFrame:
+    """One bookmaker's picks, of all game days or one, as the nine-column table, written as CSV."""
     stored = store(spark, _daily_picks(Slate(spark, data_dir)), "picks")
     book = bookmaker or reports.first_bookmaker(stored)
-    table = picks.pick_table(_report_day(stored), book)
+    table = picks.pick_table(_of_day(stored, game_day), book)
     out = job_dir(spark, "pick_table")
     sinks.write_csv(table, out)
     return table.select("Player", "Market", "Predicted", "Buffer", "Line")
 
 
-def pick_text_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None) -> DataFrame:
-    """One bookmaker's picks of its latest slate as text lines, written as a text file."""
+def pick_text_report(spark: SparkSession, data_dir: str, bookmaker: str | None = None,
+                      game_day: str | None = None) -> DataFrame:
+    """One bookmaker's picks, of all game days or one, as text lines, written as a text file."""
     stored = store(spark, _daily_picks(Slate(spark, data_dir)), "picks")
     book = bookmaker or reports.first_bookmaker(stored)
-    lines = picks.pick_text(_report_day(stored), book)
+    lines = picks.pick_text(_of_day(stored, game_day), book)
     out = job_dir(spark, "pick_text")
     lines.select("text").write.text(out)
-    return lines
+    return lines.select(F.lit(book).alias("bookmaker"), "game_id", "player", "market", "text")
 
 
 # ---------------------------------------------------------------- live settlement
@@ -704,6 +699,18 @@ def settle_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
         "sheet_row", "actual")
 
 
+def settled_pick_grades(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Win, loss or push of every sheet pick, as a bet on over, once its game day is final."""
+    payloads = _live_payloads(spark, data_dir)
+    now = payloads.agg(F.max("fetched_at").alias("as_of")) if as_of is None else spark.range(1).select(
+        F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+    sheet = read_table(spark, data_dir, "pick_sheet").select("sheet_row", "line")
+    settled = settlement.settle_sheet(
+        read_table(spark, data_dir, "pick_sheet"), settlement.newest_stats(settlement.with_game_day(
+            settlement.label_stats(feeds.boxscore_flatten(payloads)), read_table(spark, data_dir, "game_events"))))
+    return settlement.grade_picks(settled.join(sheet, "sheet_row"), now)
+
+
 def live_settlement(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the landed live snapshots and settle every sheet row; the result is stored."""
     out = job_dir(spark, "live_settlement")

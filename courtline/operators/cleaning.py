@@ -161,7 +161,7 @@ def _fix_sql(c: str) -> str:
 
 
 def _flag_sql(c: str, on: str) -> str:
-    return f"CASE WHEN coalesce(trim({c}), '') = '' THEN 1 - 1 WHEN trim({c}) = '{on}' THEN 1 END"
+    return f"CASE WHEN coalesce(trim({c}), '') = '' THEN 0 WHEN trim({c}) = '{on}' THEN 1 END"
 
 
 _STRIPPED_RESULT = r"regexp_replace(result, ' \([0-9]*OT\)', '', 'g')"

@@ -76,7 +76,7 @@ def apply_one_hot(rows: DataFrame, opps: DataFrame, keys=KEYS) -> DataFrame:
     """`opp_vec`: 1 at the position of the row's opponent among the key's opponents, else 0."""
     return (rows.join(opps, keys, "left")
             .withColumn("opp_vec", F.transform(F.coalesce("_opps", F.array().cast("array<string>")),
-                                               lambda o: (o == F.col("opp")).cast("int")))
+                                               lambda o: F.coalesce((o == F.col("opp")).cast("int"), F.lit(0))))
             .drop("_opps"))
 
 
@@ -139,8 +139,12 @@ def grouped_fit(rows: DataFrame, learner: str, params: dict | None = None, keys=
     `rows` holds the keys, `role` ('train', 'test' or 'serve'), `ref` (a row
     reference returned as is), `features` (array<double>), `label` and
     `weight`. Keys with fewer than `min_train` training rows get NULL
-    predictions. Returns keys, role, ref, label and `pred` for all rows.
+    predictions. Returns keys, role, ref, label and `pred` for all rows. A fit
+    costs far more than its few rows suggest, so keys are dealt to a fixed
+    number of tasks that adaptive execution does not merge.
     """
+    context = rows.sparkSession.sparkContext
+    tasks = max(4 * context.defaultParallelism, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     schema = T.StructType([*[rows.schema[k] for k in keys],
                            T.StructField("role", T.StringType()),
                            T.StructField("ref", T.StringType()),
@@ -149,7 +153,7 @@ def grouped_fit(rows: DataFrame, learner: str, params: dict | None = None, keys=
     fit = _fit_group(list(keys), learner, params or {}, seed, min_train)
     return (rows.select(*keys, "role", "ref", "features", F.col("label").cast("double"),
                         F.col("weight").cast("double"))
-            .groupBy(*keys).applyInPandas(fit, schema)
+            .repartition(tasks, *keys).groupBy(*keys).applyInPandas(fit, schema)
             .withColumn("pred", F.nanvl("pred", F.lit(None).cast("double"))))
 
 

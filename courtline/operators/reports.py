@@ -1,30 +1,23 @@
-"""Per-bookmaker pick reports: which picks a report covers and how it is written."""
+"""Writing pick reports per bookmaker and game day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.operators import picks as pick_ops
 
 
-def latest_day(picks: DataFrame) -> DataFrame:
-    """Each bookmaker's picks of its latest slate day (`game_day`)."""
-    w = Window.partitionBy("bookmaker")
-    return (picks.withColumn("_last", F.max("game_day").over(w))
-            .filter(F.col("game_day") == F.col("_last")).drop("_last"))
-
-
 def first_bookmaker(picks: DataFrame) -> str | None:
     """The first bookmaker name in sort order (one value reaches the driver)."""
     return picks.agg(F.min("bookmaker")).first()[0]
 
 
 def write_reports(picks: DataFrame, path: str) -> None:
-    """Write every bookmaker's table (CSV) and text lines, one folder per bookmaker."""
+    """Write every bookmaker's table (CSV) and text lines, one folder per bookmaker and game day."""
     table = pick_ops.pick_table(picks, None)
-    (table.write.mode("overwrite").partitionBy("bookmaker").option("header", True)
+    (table.write.mode("overwrite").partitionBy("bookmaker", "game_day").option("header", True)
      .csv(f"{path}/tables"))
     text = pick_ops.pick_text(picks, None)
-    text.select("bookmaker", "text").write.mode("overwrite").partitionBy("bookmaker").text(
+    text.select("bookmaker", "game_day", "text").write.mode("overwrite").partitionBy("bookmaker", "game_day").text(
         f"{path}/texts")

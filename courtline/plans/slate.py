@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.operators import (
@@ -136,9 +136,9 @@ class Slate:
         features = features or forecast.FEATURES
         train = self.training(self.model_keys())
         if weight:
-            # Weights are not positive on or before the epoch; such rows cannot train.
-            train = (train.withColumn("_w", similarity.sample_weight(F.col("days_since")))
-                     .filter(F.col("_w") > 0))
+            # Days count from the eve of the key's first game, so every row has a positive weight.
+            first = F.min("days_since").over(Window.partitionBy("player", "market"))
+            train = train.withColumn("_w", similarity.sample_weight(F.col("days_since") - first + 1))
         rows = forecast.model_rows(train, self.serving(), features,
                                    weight="_w" if weight else None)
         return store(self.spark, forecast.grouped_fit(rows, learner, params), f"fit_{learner}")

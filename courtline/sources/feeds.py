@@ -18,8 +18,9 @@ from courtline.functions.parse import utc_instant
 OUTCOME = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("description", T.StringType()),
-    T.StructField("price", T.IntegerType()),
-    T.StructField("point", T.DoubleType()),
+    # Read as text, so that one odd value costs only itself and not the whole body.
+    T.StructField("price", T.StringType()),
+    T.StructField("point", T.StringType()),
 ])
 ODDS_BODY = T.StructType([
     T.StructField("id", T.StringType()),
@@ -117,8 +118,8 @@ def odds_flatten(payloads: DataFrame) -> DataFrame:
         "payload_seq", F.col("book_pos").cast("int").alias("book_pos"),
         F.col("outcome_pos").cast("int").alias("outcome_pos"), "game_id", "market_key",
         "bookmaker", F.col("o.description").alias("description"), "home_team", "away_team",
-        F.col("o.name").alias("side"), F.col("o.point").alias("point"),
-        F.col("o.price").alias("price"))
+        F.col("o.name").alias("side"), F.col("o.point").try_cast("double").alias("point"),
+        F.when(F.col("o.price").rlike(r"^\s*[+-]?\d+\s*$"), F.col("o.price").try_cast("int")).alias("price"))
 
 
 def injury_quarantine(payloads: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Live settlement as a Structured Streaming job.
 
 Landed box-score snapshots stream in as files. Each micro-batch is
-flattened and labelled, and a streaming aggregation keeps, per game day
-and player, the stats of the newest snapshot (by `fetched_at`, not by
-arrival). The game day is an event-time window over the tip-off time
-offset by 6 hours, and a watermark on tip-off lets Spark drop the state of
-game days that are over.
+flattened and labelled and reduced, per game day and player, to the stats of
+its newest snapshot (by `fetched_at`, not by arrival). The stream keeps no
+state between micro-batches, so a snapshot counts however late it arrives.
 
-Each micro-batch's updated rows are written under their batch id, so a
+Each micro-batch's rows are written under their batch id, so a
 replayed batch overwrites its own output; readers resolve every key to
 its newest snapshot, which makes the stored result independent of how the
 stream was split, restarted or replayed.
@@ -19,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.functions.parse import utc_instant
 from courtline.operators import settlement
 from courtline.sources import feeds
 
@@ -41,21 +38,18 @@ STATS_SCHEMA = T.StructType([
 
 
 def snapshot_rows(payloads: DataFrame, events: DataFrame, hours: int = 6) -> DataFrame:
-    """Labelled athlete rows of the snapshots with their game's tip-off as an instant."""
+    """Labelled athlete rows of the snapshots with their game day."""
     ev = events.select(F.col("event_id").alias("game_id"),
-                       utc_instant("commence_time").alias("tipoff"),
                        feeds.game_day(F.col("commence_time"), hours).alias("game_day"))
     athletes = feeds.boxscore_flatten(payloads)
     return settlement.label_stats(athletes).join(ev, "game_id")
 
 
-def newest_by_day(rows: DataFrame, hours: int = 6, delay: str = "3 days") -> DataFrame:
-    """Streaming aggregation: newest stats per (game-day window, game day, player)."""
+def newest_by_day(rows: DataFrame) -> DataFrame:
+    """The newest stats per game day and player among the given snapshot rows."""
     order = F.struct(F.col("fetched_at"), F.col("payload_seq"), -F.col("team_pos"),
                      -F.col("athlete_pos"))
-    day_window = F.window("tipoff", "1 day", startTime=f"{hours} hours")
-    return (rows.withWatermark("tipoff", delay)
-            .groupBy(day_window.alias("w"), "game_day", "player")
+    return (rows.groupBy("game_day", "player")
             .agg(F.max_by(F.struct("fetched_at", "payload_seq", "stats"), order).alias("s"))
             .select("game_day", "player", "s.fetched_at", "s.payload_seq", "s.stats"))
 
@@ -83,24 +77,24 @@ def resolve(path: str, spark: SparkSession) -> DataFrame:
 
 def run_live_settlement(spark: SparkSession, payload_path: str, events: DataFrame,
                         sheet: DataFrame, out: str, checkpoint: str, files_per_batch: int = 1,
-                        hours: int = 6, delay: str = "3 days") -> DataFrame:
+                        hours: int = 6) -> DataFrame:
     """Stream the landed snapshots at `payload_path` to the end and settle the sheet.
 
     `out` receives the newest stats per (game day, player), one folder per
-    micro-batch; `checkpoint` holds the stream's offsets and state, so a
+    micro-batch; `checkpoint` holds the stream's offsets, so a
     restarted job resumes where it stopped. Returns the settled sheet.
     """
     stream = (spark.readStream.schema(PAYLOAD_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(payload_path)))
-    updates = newest_by_day(snapshot_rows(stream, events, hours), hours, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        newest = newest_by_day(snapshot_rows(batch, events, hours))
+        newest.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     # An empty first part gives readers the schema even before any snapshot arrives.
     spark.createDataFrame([], STATS_SCHEMA).write.mode("ignore").parquet(f"{out}/batch_id=-1")
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+    query = (stream.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return settlement.settle_sheet(sheet, resolve(out, spark))
