@@ -22,8 +22,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; `n_chars` follows the text."""
-    return drop_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Documents without the passages that an earlier one has; `n_chars` follows the text.
+
+    A document of which nothing is left goes; one that had no text before stays.
+    """
+    worded = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    left = drop_repeated_passages(docs.withColumn("_worded", worded)).where(worded | ~F.col("_worded"))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
