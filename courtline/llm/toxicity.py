@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from courtline.llm.text_blocks import PUNCTUATION, TextBlock, text_blocks
 
+BLOCK_BYTES = 1 << 18
+"""Texts worked on at once; their n-grams take about a hundred times as much memory."""
+NO_SUBWORDS = np.zeros(0, np.int32)
+
 
 @dataclass(frozen=True)
 class ToxicityParameters:
@@ -73,7 +77,7 @@ def subwords(block: TextBlock, p: ToxicityParameters) -> tuple[np.ndarray, np.nd
 def fit(texts: pa.Array, labels: np.ndarray, p: ToxicityParameters) -> ToxicityModel:
     """Train n-gram vectors and softmax together by stochastic gradients with per-row step sizes."""
     bags: list[np.ndarray] = []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK_BYTES):
         ids, text = subwords(block, p)
         order = np.argsort(text, kind="stable")
         bags += np.split(ids[order].astype(np.int32), np.cumsum(np.bincount(text, minlength=block.n_rows))[:-1])
@@ -87,6 +91,8 @@ def fit(texts: pa.Array, labels: np.ndarray, p: ToxicityParameters) -> ToxicityM
         sizes = np.array([len(bags[r]) for r in part])
         used, where = np.unique(np.concatenate([bags[r] for r in part]), return_inverse=True)
         batches.append((used, where.astype(np.int32), sizes, labels[part]))
+        for r in part:
+            bags[r] = NO_SUBWORDS  # the batch holds them now
     for k in rng.permutation(np.arange(p.steps) % max(1, len(batches))) if batches else ():
         used, where, sizes, truth = batches[k]
         own = vectors[used]
@@ -111,7 +117,7 @@ def fit(texts: pa.Array, labels: np.ndarray, p: ToxicityParameters) -> ToxicityM
 def score(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """The probability of the toxic class for each text; a text without words gets the bias alone."""
     out = []
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, BLOCK_BYTES):
         ids, text = subwords(block, model.parameters)
         n = np.bincount(text, minlength=block.n_rows)
         total = np.bincount(text, model.weights[ids], minlength=block.n_rows)
