@@ -242,6 +242,12 @@ def quote_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         "bookmaker", "market", "game_id", "player", "line", "over", "under")
 
 
+def prop_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct line and price of each prop in arrival order, alternate lines kept apart."""
+    quotes = feeds.odds_flatten(read_table(spark, data_dir, "odds_payloads"), ("fetched_at",))
+    return odds.prop_line_history(quotes, read_table(spark, data_dir, "name_aliases"))
+
+
 def _matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.prop_matchup(_pivoted(spark, data_dir),
                              profiles.latest_team(game_logs(spark, data_dir, TEAM_COLUMNS)))
@@ -296,8 +302,10 @@ def _injury_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each element of each injury payload as a flat row."""
-    return feeds.injury_feed_scan(_injury_payloads(spark, data_dir)).select(
+    """Each element of each injury payload as a flat row; writes the rejected payloads."""
+    payloads = _injury_payloads(spark, data_dir)
+    feeds.injury_quarantine(payloads).write.parquet(f"{job_dir(spark, 'keyed_json_scan')}/rejects")
+    return feeds.injury_feed_scan(payloads).select(
         "payload_seq", "pos", "player", "team", "status")
 
 
@@ -337,6 +345,11 @@ def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.hit_count(_props(spark, data_dir), game_logs(spark, data_dir, MARKETS))
 
 
+def side_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prop, how many of the last 10 games fell on the side that the player's mean favours."""
+    return consistency.side_hit_count(_props(spark, data_dir), game_logs(spark, data_dir, MARKETS))
+
+
 def eligible(spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
              props: DataFrame | None = None) -> DataFrame:
     """Eligible props; `logs` and `props` may be passed in when already computed."""

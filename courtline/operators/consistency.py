@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.profiles import newest_rows
+from courtline.operators.profiles import mean_2dp, mean_2dp_sql, newest_rows
 from courtline.schemas import LINE_DROP, LINE_DROP_DEFAULT, MARKETS
 
 
@@ -96,6 +96,29 @@ def hit_count(props: DataFrame, logs: DataFrame, n: int = 10,
             .select(*keys, "lowered", hits.cast("int").alias("hits")))
 
 
+def side_hit_count(props: DataFrame, logs: DataFrame, n: int = 10, mean_games: int = 15,
+                   keys=("bookmaker", "game_id", "player", "market")) -> DataFrame:
+    """For each prop, how many of the n newest games fell on the side the player's mean favours.
+
+    `stat` is the player's mean over `mean_games` games. Below the lowered line it favours
+    'under', and the games below that line are counted; otherwise, or without a mean, it is
+    'over'. A prop without a line has no side and 0 hits. NULL values never count. Both sides
+    are compared as decimals, so 1.10 is not below 1.5 - 0.4.
+    """
+    recent = newest_rows(logs, max(n, mean_games)).select("player", "rn", *MARKETS)
+    values = unpivot_markets(recent, ["player", "rn"]).groupBy("player", "market").agg(
+        F.collect_list(F.when(F.col("rn") <= n, F.col("value"))).alias("values"),
+        mean_2dp(F.when(F.col("rn") <= mean_games, F.col("value"))).alias("stat"))
+    p = props.select(*keys, lowered_line(F.col("market"), F.col("line")).alias("lowered"))
+    limit = F.col("lowered").try_cast("decimal(18,4)")
+    under = F.coalesce(F.col("stat") < limit, F.lit(False))
+    hits = F.size(F.filter(F.coalesce("values", F.array()),
+                           lambda v: F.when(under, v < limit).otherwise(v >= limit)))
+    side = F.when(limit.isNotNull(), F.when(under, "under").otherwise("over"))
+    return p.join(values, ["player", "market"], "left").select(
+        *keys, "lowered", "stat", side.alias("side"), hits.cast("int").alias("hits"))
+
+
 def eligible_props(valid: DataFrame, hits: DataFrame, top: DataFrame, injured: DataFrame,
                    banned: DataFrame, min_hits: int = 7) -> DataFrame:
     """Valid props on consistent, healthy, allowed players with at least `min_hits` recent hits.
@@ -163,6 +186,24 @@ hits AS (
 """
 HIT_COUNT_SQL = HIT_COUNT_CTES + "SELECT * FROM hits"
 
+# Needs the `logs` and `props` CTEs first.
+_STAT_SQL = "CASE p.market " + " ".join(
+    f"WHEN '{m}' THEN {mean_2dp_sql('r.' + m)}" for m in MARKETS) + " END"
+SIDE_HIT_COUNT_SQL = f"""
+, lowered AS (SELECT *, line - {_DROP_SQL} AS lowered FROM props),
+newest AS (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM logs),
+expected AS (
+  SELECT p.bookmaker, p.game_id, p.player, p.market, p.lowered, {_STAT_SQL} AS stat,
+         count(CASE WHEN r.rn <= 10 AND {_VALUE_SQL} >= p.lowered::DECIMAL(18,4) THEN 1 END) AS reached,
+         count(CASE WHEN r.rn <= 10 AND {_VALUE_SQL} < p.lowered::DECIMAL(18,4) THEN 1 END) AS missed
+  FROM lowered p LEFT JOIN newest r ON r.player = p.player AND r.rn <= 15
+  GROUP BY p.bookmaker, p.game_id, p.player, p.market, p.lowered
+)
+SELECT bookmaker, game_id, player, market, lowered, stat,
+       CASE WHEN lowered IS NULL THEN NULL WHEN stat < lowered::DECIMAL(18,4) THEN 'under' ELSE 'over' END AS side,
+       (CASE WHEN stat < lowered::DECIMAL(18,4) THEN missed ELSE reached END)::INTEGER AS hits
+FROM expected"""
+
 # Needs the `logs`, `props`, `hits`, consistency `ranked` and `injury_report` CTEs first.
 ELIGIBLE_PROPS_SQL = """
 SELECT v.bookmaker, v.game_id, v.player, v.market, h.hits, r.rank

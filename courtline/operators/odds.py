@@ -8,7 +8,7 @@ whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.schemas import FEED_MARKETS
@@ -69,6 +69,26 @@ def quote_pivot(quotes: DataFrame, key=PROP_KEY) -> DataFrame:
     ).select(*key, "line", "over", "under", "_teams.home_code", "_teams.away_code")
 
 
+def prop_line_history(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every distinct (side, line, price) that each prop was quoted at, in arrival order.
+
+    `pos` numbers them from 1 by their first quote. `first_seen` and `last_seen` are the fetch
+    times of the first and last quote in arrival order, `quotes` counts them all. NULLs count
+    as equal; no quote of a known market is left out. Quotes are counted before the
+    numbering, so a heavily polled prop is only as long as its distinct offers.
+    """
+    q = quotes.withColumn("market", feed_market(F.col("market_key"))).where(F.col("market").isNotNull())
+    q = name_alias(q.withColumnRenamed("description", "player"), aliases)
+    q = q.select(*PROP_KEY, F.lower("side").alias("side"), F.col("point").alias("line"), "price",
+                 "fetched_at", quote_order().alias("_seq"))
+    offers = q.groupBy(*PROP_KEY, "side", "line", "price").agg(
+        F.min("_seq").alias("_first"), F.min_by("fetched_at", "_seq").alias("first_seen"),
+        F.max_by("fetched_at", "_seq").alias("last_seen"), F.count(F.lit(1)).alias("quotes"))
+    arrival = Window.partitionBy(*PROP_KEY).orderBy("_first", "side", "line", "price")
+    return offers.select(*PROP_KEY, F.row_number().over(arrival).alias("pos"), "side", "line", "price",
+                         "first_seen", "last_seen", "quotes")
+
+
 def prop_matchup(props: DataFrame, teams_of_players: DataFrame) -> DataFrame:
     """Attach each prop's team (the player's latest), opponent and home/away flag.
 
@@ -155,6 +175,16 @@ FROM quotes q LEFT JOIN name_aliases n ON n.alias = q.description"""
 QUOTE_PIVOT_SQL = "WITH " + QUOTES_CTES + CODED_CTES + """
 SELECT bookmaker, market, game_id, player, line, over, under FROM quote_props"""
 
+PROP_LINE_HISTORY_SQL = "WITH " + QUOTES_CTES + CODED_CTES + """
+, numbered AS (
+  SELECT *, row_number() OVER (ORDER BY payload_seq, book_pos, outcome_pos) AS n FROM aliased
+)
+SELECT bookmaker, market, game_id, player,
+       (row_number() OVER (PARTITION BY bookmaker, market, game_id, player ORDER BY min(n)))::INTEGER AS pos,
+       lower(side) AS side, point AS line, price,
+       arg_min_null(fetched_at, n) AS first_seen, arg_max_null(fetched_at, n) AS last_seen, count(*) AS quotes
+FROM numbered GROUP BY bookmaker, market, game_id, player, lower(side), point, price"""
+
 # Needs the `logs` CTE first: each prop's team is the player's team in their newest game.
 MATCHUP_CTES = f""", latest_team AS (
   SELECT player, first(team ORDER BY date DESC) AS team FROM logs GROUP BY player

@@ -8,7 +8,7 @@ row per day, which bounds every per-player group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.schemas import PROFILE_STATS
@@ -35,9 +35,9 @@ def position_override(logs: DataFrame, overrides: DataFrame) -> DataFrame:
             .drop("_override_pos"))
 
 
-def _mean_2dp(c: str):
+def mean_2dp(c: Column) -> Column:
     """Mean skipping NULLs, exact in decimal, rounded half away from zero to 2 places."""
-    return F.round(F.avg(F.col(c).cast("decimal(18,0)")), 2).cast("decimal(7,2)")
+    return F.round(F.avg(c.cast("decimal(18,0)")), 2).cast("decimal(7,2)")
 
 
 def player_profiles(logs: DataFrame, n: int = 15, stats=PROFILE_STATS) -> DataFrame:
@@ -45,7 +45,7 @@ def player_profiles(logs: DataFrame, n: int = 15, stats=PROFILE_STATS) -> DataFr
     recent = newest_rows(logs, n)
     return (recent.groupBy("player")
             .agg(F.min_by(F.struct("team", "pos"), "rn").alias("t"),
-                 *[_mean_2dp(s).alias(f"avg_{s}") for s in stats])
+                 *[mean_2dp(F.col(s)).alias(f"avg_{s}") for s in stats])
             .select("player", "t.team", "t.pos", *[f"avg_{s}" for s in stats]))
 
 
@@ -79,7 +79,7 @@ profile_pos AS (SELECT player, first(pos ORDER BY date DESC) AS pos FROM placed_
 POSITION_OVERRIDE_SQL = PROFILE_POSITIONS_CTE + "SELECT player, date, pos FROM placed_logs"
 
 
-def _mean_2dp_sql(c: str) -> str:
+def mean_2dp_sql(c: str) -> str:
     """Mean of an integer column rounded half away from zero to 2 places, in integer arithmetic."""
     return (f"CASE WHEN count({c}) > 0 THEN (sign(sum({c})) * ((abs(sum({c})) * 200 + count({c}))"
             f" // (2 * count({c}))) / 100)::DECIMAL(7,2) END")
@@ -87,8 +87,8 @@ def _mean_2dp_sql(c: str) -> str:
 
 PLAYER_PROFILES_SQL = PROFILE_POSITIONS_CTE + f"""
 SELECT player, first(team ORDER BY date DESC) AS team, first(pos ORDER BY date DESC) AS pos,
-  {_mean_2dp_sql('pts')} AS avg_pts, {_mean_2dp_sql('trb')} AS avg_trb,
-  {_mean_2dp_sql('p_r_a')} AS avg_p_r_a
+  {mean_2dp_sql('pts')} AS avg_pts, {mean_2dp_sql('trb')} AS avg_trb,
+  {mean_2dp_sql('p_r_a')} AS avg_p_r_a
 FROM (SELECT *, row_number() OVER (PARTITION BY player ORDER BY date DESC) AS rn FROM placed_logs)
 WHERE rn <= 15 GROUP BY player
 """

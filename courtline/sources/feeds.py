@@ -95,27 +95,27 @@ def odds_quarantine(payloads: DataFrame) -> DataFrame:
                     F.lit("invalid_json").alias("reason")))
 
 
-def odds_flatten(payloads: DataFrame) -> DataFrame:
+def odds_flatten(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One quote per bookmaker and outcome of every parsable odds payload.
 
     `book_pos` is the 0-based position in `bookmakers[]`; `outcome_pos` the
     0-based position among that bookmaker's outcomes of all its markets in
     order. Game and market come from the request (the payload row), teams
-    from the body.
+    from the body. `carry` names further payload columns to keep.
     """
-    parsed = _parsed_objects(payloads.select("payload_seq", "game_id", "market_key", "body"),
-                             ODDS_BODY)
-    books = parsed.select("payload_seq", "game_id", "market_key",
+    parsed = _parsed_objects(
+        payloads.select("payload_seq", *carry, "game_id", "market_key", "body"), ODDS_BODY)
+    books = parsed.select("payload_seq", *carry, "game_id", "market_key",
                           F.col("b.home_team").alias("home_team"),
                           F.col("b.away_team").alias("away_team"),
                           F.posexplode(_if_parsed(F.col("b.bookmakers"))).alias("book_pos", "book"))
     outcomes = F.flatten(F.transform(F.coalesce("book.markets", F.array()),
                                      lambda m: F.coalesce(m["outcomes"], F.array())))
-    quotes = books.select("payload_seq", "book_pos", "game_id", "market_key", "home_team",
+    quotes = books.select("payload_seq", *carry, "book_pos", "game_id", "market_key", "home_team",
                           "away_team", F.col("book.title").alias("bookmaker"),
                           F.posexplode(outcomes).alias("outcome_pos", "o"))
     return quotes.select(
-        "payload_seq", F.col("book_pos").cast("int").alias("book_pos"),
+        "payload_seq", *carry, F.col("book_pos").cast("int").alias("book_pos"),
         F.col("outcome_pos").cast("int").alias("outcome_pos"), "game_id", "market_key",
         "bookmaker", F.col("o.description").alias("description"), "home_team", "away_team",
         F.col("o.name").alias("side"), F.col("o.point").try_cast("double").alias("point"),
@@ -200,23 +200,23 @@ def slate_events(events: DataFrame, day=None, hours: int = 6, cutoff_hour: int =
 # above. Tables are views named after the landed tables; `quotes` is the CTE
 # of flattened odds quotes that later odds SQL builds on.
 QUOTES_CTES = """_odds_bodies AS (
-  SELECT payload_seq, game_id, market_key,
+  SELECT payload_seq, fetched_at, game_id, market_key,
          from_json(body, '{"home_team":"VARCHAR","away_team":"VARCHAR","bookmakers":[{"title":"VARCHAR","markets":[{"outcomes":[{"name":"VARCHAR","description":"VARCHAR","price":"INTEGER","point":"DOUBLE"}]}]}]}') AS b
   FROM odds_payloads
   WHERE json_valid(body) AND json_type(body) = 'OBJECT'
 ),
 _odds_books AS (
-  SELECT payload_seq, game_id, market_key, b.home_team AS home_team, b.away_team AS away_team,
+  SELECT payload_seq, fetched_at, game_id, market_key, b.home_team AS home_team, b.away_team AS away_team,
          generate_subscripts(b.bookmakers, 1) - 1 AS book_pos, unnest(b.bookmakers) AS book
   FROM _odds_bodies
 ),
 _odds_outcomes AS (
-  SELECT payload_seq, game_id, market_key, home_team, away_team, book_pos, book.title AS bookmaker,
+  SELECT payload_seq, fetched_at, game_id, market_key, home_team, away_team, book_pos, book.title AS bookmaker,
          flatten(list_transform(coalesce(book.markets, []), lambda m: coalesce(m.outcomes, []))) AS o
   FROM _odds_books
 ),
 quotes AS (
-  SELECT payload_seq, book_pos, outcome_pos, game_id, market_key, bookmaker, q.description AS description,
+  SELECT payload_seq, fetched_at, book_pos, outcome_pos, game_id, market_key, bookmaker, q.description AS description,
          home_team, away_team, q.name AS side, q.point AS point, q.price AS price
   FROM (SELECT *, generate_subscripts(o, 1) - 1 AS outcome_pos, unnest(o) AS q FROM _odds_outcomes)
 )

@@ -115,3 +115,35 @@ def test_ensemble_vote(spark, fp, bp, expect):
     boosted = spark.createDataFrame([("P", bp, 2.0)], "player string, predicted double, error double")
     rows = picks.ensemble_vote(forest, boosted, keys).collect()
     assert (None if not rows else (rows[0].predicted, rows[0].error)) == expect
+
+
+def test_line_history_keeps_alternate_lines_and_returning_prices(spark):
+    """Quotes are made up for the test: a price that goes and returns, a NULL line, an alias."""
+    quotes = spark.createDataFrame([
+        ("B", "player_points", "g", "P.", "Over", 10.5, -110, 1, 0, 0, 5),
+        ("B", "player_points", "g", "P", "over", 10.5, 105, 2, 0, 0, 3),
+        ("B", "player_points", "g", "P", "OVER", 10.5, -110, 3, 0, 0, 4),
+        ("B", "player_points", "g", "P", "Over", None, -110, 3, 0, 1, 4),
+        ("B", "unknown", "g", "P", "Over", 1.5, -110, 3, 0, 2, 4)],
+        "bookmaker string, market_key string, game_id string, description string, side string, "
+        "point double, price int, payload_seq long, book_pos int, outcome_pos int, fetched_at int")
+    aliases = spark.createDataFrame([("P.", "P")], "alias string, player string")
+    got = [tuple(r)[3:] for r in odds.prop_line_history(quotes, aliases).orderBy("pos").collect()]
+    assert got == [("P", 1, "over", 10.5, -110, 5, 4, 2), ("P", 2, "over", 10.5, 105, 3, 3, 1),
+                   ("P", 3, "over", None, -110, 4, 4, 1)]
+
+
+def test_side_hit_count_follows_the_mean(spark):
+    props = spark.createDataFrame(
+        [("B", "high", "P", "pts", 20.5), ("B", "low", "P", "pts", 5.5), ("B", "none", "P", "pts", None),
+         ("B", "new", "Z", "pts", 5.5), ("B", "even", "P", "tpm", 1.5)],
+        "bookmaker string, game_id string, player string, market string, line double")
+    # Twelve games: 30 points in the two oldest, then 10; threes average exactly 1.10 over ten of them.
+    rows = [("P", f"2024-01-{d:02d}", 30 if d < 3 else 10, None if d < 3 else 2 if d == 12 else 1) for d in range(1, 13)]
+    logs = spark.createDataFrame(rows, "player string, date string, pts int, tpm int").withColumn("date", F.to_date("date"))
+    for m in ("trb", "ast", "p_r", "p_a", "a_r", "p_r_a"):
+        logs = logs.withColumn(m, F.lit(None).cast("int"))
+    got = {r.game_id: (r.stat and float(r.stat), r.side, r.hits)
+           for r in consistency.side_hit_count(props, logs).collect()}
+    assert got == {"high": (13.33, "under", 10), "low": (13.33, "over", 10), "none": (13.33, None, 0),
+                   "new": (None, "over", 0), "even": (1.1, "over", 1)}
