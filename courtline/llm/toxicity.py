@@ -24,7 +24,6 @@ from courtline.llm.text_blocks import PUNCTUATION, TextBlock, text_blocks
 
 BLOCK_BYTES = 1 << 18
 """Texts worked on at once; their n-grams take about a hundred times as much memory."""
-NO_SUBWORDS = np.zeros(0, np.int32)
 
 
 @dataclass(frozen=True)
@@ -86,30 +85,24 @@ def fit(texts: pa.Array, labels: np.ndarray, p: ToxicityParameters) -> ToxicityM
     softmax, bias = np.zeros((p.width, 2), np.float32), np.zeros(2, np.float32)
     seen, seen_softmax = np.full(p.buckets, 1e-8, np.float32), np.full((p.width, 2), 1e-8, np.float32)
     rows = rng.permutation([i for i, b in enumerate(bags) if len(b)])
-    batches = []
-    for part in (rows[i:i + p.batch] for i in range(0, len(rows), p.batch)):
-        sizes = np.array([len(bags[r]) for r in part])
-        used, where = np.unique(np.concatenate([bags[r] for r in part]), return_inverse=True)
-        batches.append((used, where.astype(np.int32), sizes, labels[part]))
-        for r in part:
-            bags[r] = NO_SUBWORDS  # the batch holds them now
+    batches = [rows[i:i + p.batch] for i in range(0, len(rows), p.batch)]
     for k in rng.permutation(np.arange(p.steps) % max(1, len(batches))) if batches else ():
-        used, where, sizes, truth = batches[k]
-        own = vectors[used]
-        mean = np.add.reduceat(own[where], np.concatenate([[0], np.cumsum(sizes)[:-1]])) / sizes[:, None]
+        part = batches[k]
+        ids, sizes, truth = np.concatenate([bags[r] for r in part]), np.array([len(bags[r]) for r in part]), labels[part]
+        mean = np.add.reduceat(vectors[ids], np.concatenate([[0], np.cumsum(sizes)[:-1]])) / sizes[:, None]
         z = mean @ softmax + bias
         prob = np.exp(z - z.max(1, keepdims=True))
         prob /= prob.sum(1, keepdims=True)
         prob[np.arange(len(truth)), truth] -= 1
         pull = prob @ softmax.T / sizes[:, None]
-        text = np.repeat(np.arange(len(truth)), sizes)
-        step = np.stack([np.bincount(where, pull[text, d]) for d in range(p.width)], 1)
+        used = np.flatnonzero(np.bincount(ids, minlength=p.buckets))
+        step = np.stack([np.bincount(ids, np.repeat(pull[:, d], sizes), p.buckets)[used] for d in range(p.width)], 1)
         grad = mean.T @ prob
         seen_softmax += grad ** 2
         softmax -= p.rate * grad / np.sqrt(seen_softmax)
         bias -= p.rate * prob.mean(0)
         seen[used] += (step ** 2).mean(1)
-        vectors[used] = own - p.rate * step / np.sqrt(seen[used])[:, None]
+        vectors[used] -= p.rate * step / np.sqrt(seen[used])[:, None]
     way = softmax[:, 1] - softmax[:, 0]
     return ToxicityModel(vectors @ way, float(bias[1] - bias[0]), p)
 
