@@ -248,6 +248,12 @@ def prop_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.prop_line_history(quotes, read_table(spark, data_dir, "name_aliases"))
 
 
+def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player line, the best current price of each side over all bookmakers, and the margin."""
+    quotes = feeds.odds_flatten(read_table(spark, data_dir, "odds_payloads"), ("fetched_at",))
+    return odds.best_offers(quotes, read_table(spark, data_dir, "name_aliases"))
+
+
 def _matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.prop_matchup(_pivoted(spark, data_dir),
                              profiles.latest_team(game_logs(spark, data_dir, TEAM_COLUMNS)))
@@ -338,6 +344,12 @@ def injury_status(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "name_aliases"))
 
 
+def injury_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's injury status history, one row per spell."""
+    return injuries.injury_timeline(_injury_payloads(spark, data_dir),
+                                    read_table(spark, data_dir, "name_aliases"))
+
+
 # ---------------------------------------------------------------- screening
 
 def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:

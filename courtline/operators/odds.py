@@ -30,11 +30,8 @@ def feed_market(market_key: Column, markets: dict = FEED_MARKETS) -> Column:
 
 
 def code_lookup(quotes: DataFrame, teams: DataFrame, markets: dict = FEED_MARKETS) -> DataFrame:
-    """Map the market key to a stat column (dropping others) and team names to codes.
-
-    The team list is a fixed dimension of 30 rows, so it is broadcast.
-    """
-    names = F.broadcast(teams.select("team_name", "team_code"))
+    """Map the market key to a stat column (dropping others) and team names to codes."""
+    names = teams.select("team_name", "team_code")
     home = names.select(F.col("team_name").alias("_hn"), F.col("team_code").alias("home_code"))
     away = names.select(F.col("team_name").alias("_an"), F.col("team_code").alias("away_code"))
     return (quotes.withColumn("market", feed_market(F.col("market_key"), markets))
@@ -89,6 +86,39 @@ def prop_line_history(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
                          "first_seen", "last_seen", "quotes")
 
 
+def best_offers(quotes: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The best current price of each side of every player line, and the margin between them.
+
+    A bookmaker's current offers on a player's market in a game are those in the newest payload
+    (greatest fetched_at, then payload_seq) in which it quotes that player; older ones are void.
+    Offers without bookmaker, player, line or price, and those on neither side, are left out.
+    Of bookmakers with equal prices the first by name is given. `margin` is the sum of both
+    implied probabilities less 1, NULL if a side is missing; below 0 it is a sure profit.
+    """
+    q = quotes.withColumn("market", feed_market(F.col("market_key"))).where(F.col("market").isNotNull())
+    q = name_alias(q.withColumnRenamed("description", "player"), aliases)
+    # Repeated offers shrink to one row before the window, so a heavily polled prop stays small.
+    offers = q.groupBy(*PROP_KEY, F.lower("side").alias("side"), F.col("point").alias("line"), "price").agg(
+        F.max(F.struct("fetched_at", "payload_seq")).alias("_seen"))
+    newest = F.max("_seen").over(Window.partitionBy(*PROP_KEY))
+    current = (offers.withColumn("_newest", newest).where(F.col("_seen") == F.col("_newest"))
+               .where(F.col("side").isin("over", "under")).dropna(subset=["bookmaker", "player", "line", "price"]))
+
+    def best(side: str) -> Column:
+        rank = F.struct(-F.col("price").cast("long"), F.col("bookmaker"))
+        return F.min_by(F.struct("price", "bookmaker"), F.when(F.col("side") == side, rank))
+
+    def implied(price: Column) -> Column:
+        return F.when(price >= 0, 100 / (price + 100)).otherwise(-price / (100 - price))
+
+    return current.groupBy("game_id", "market", "player", "line").agg(
+        best("over").alias("o"), best("under").alias("u"), F.countDistinct("bookmaker").alias("books"),
+    ).select("game_id", "market", "player", "line", F.col("o.price").alias("over"), F.col("o.bookmaker").alias("over_book"),
+             F.col("u.price").alias("under"), F.col("u.bookmaker").alias("under_book"), "books",
+             F.when(F.col("o").isNotNull() & F.col("u").isNotNull(),
+                    implied(F.col("o.price")) + implied(F.col("u.price")) - 1).alias("margin"))
+
+
 def prop_matchup(props: DataFrame, teams_of_players: DataFrame) -> DataFrame:
     """Attach each prop's team (the player's latest), opponent and home/away flag.
 
@@ -185,6 +215,27 @@ SELECT bookmaker, market, game_id, player,
        arg_min_null(fetched_at, n) AS first_seen, arg_max_null(fetched_at, n) AS last_seen, count(*) AS quotes
 FROM numbered GROUP BY bookmaker, market, game_id, player, lower(side), point, price"""
 
+BEST_OFFERS_SQL = "WITH " + QUOTES_CTES + CODED_CTES + """
+, newest AS (
+  SELECT *, dense_rank() OVER (PARTITION BY bookmaker, market, game_id, player
+                               ORDER BY fetched_at DESC, payload_seq DESC) AS age
+  FROM aliased
+),
+current_offers AS (
+  SELECT *, CASE WHEN price >= 0 THEN 100 / (price + 100) ELSE -price / (100 - price) END AS p
+  FROM newest
+  WHERE age = 1 AND bookmaker IS NOT NULL AND player IS NOT NULL AND point IS NOT NULL
+    AND price IS NOT NULL AND lower(side) IN ('over', 'under')
+)
+SELECT game_id, market, player, point AS line,
+       max(price) FILTER (lower(side) = 'over') AS over,
+       first(bookmaker ORDER BY price DESC, bookmaker) FILTER (lower(side) = 'over') AS over_book,
+       max(price) FILTER (lower(side) = 'under') AS under,
+       first(bookmaker ORDER BY price DESC, bookmaker) FILTER (lower(side) = 'under') AS under_book,
+       count(DISTINCT bookmaker) AS books,
+       min(p) FILTER (lower(side) = 'over') + min(p) FILTER (lower(side) = 'under') - 1 AS margin
+FROM current_offers GROUP BY game_id, market, player, point"""
+
 # Needs the `logs` CTE first: each prop's team is the player's team in their newest game.
 MATCHUP_CTES = f""", latest_team AS (
   SELECT player, first(team ORDER BY date DESC) AS team FROM logs GROUP BY player
