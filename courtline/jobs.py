@@ -724,6 +724,12 @@ def settle_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
         "sheet_row", "actual")
 
 
+def prop_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable prop settled against the game logs, with the profit of a unit bet on each side."""
+    logs = cleaning.clean_game_logs(_lines(spark, data_dir), keep_scoreless=True, columns=MARKETS)[0]
+    return settlement.prop_outcomes(_props(spark, data_dir), read_table(spark, data_dir, "game_events"), logs)
+
+
 def settled_pick_grades(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Win, loss or push of every sheet pick, as a bet on over, once its game day is final."""
     payloads = _live_payloads(spark, data_dir)
