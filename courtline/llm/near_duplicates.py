@@ -6,6 +6,8 @@ the first four values of an order form a region, where links are sought in two w
 the neighbours of longest common prefix, which looks deeper the denser the region is, and
 with the region's most central node. Each node's best candidate is compared first, on
 full shingle sets; after that only candidates that would join two groups are compared.
+Where a region still holds several groups, every two of its nodes from different groups are
+compared, so no link within a region that would join two groups is missed.
 
 With a similarity of 0.75, two nodes share no region once in 200,000 times.
 """
@@ -24,10 +26,15 @@ from courtline.sources.tables import store
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
+HASH_BITS = 47
+"""What `TextBlock.keys` keeps of a hash in the largest block; using no more makes hashes equal in all blocks."""
 TREES, DEPTH = 32, 4
+REGION = ["tree", "prefix"]
 NEIGHBOURS = 3
 REGION_ROWS = 4096
 """Longer regions are sorted in slices of about this size; their central node joins the slices."""
+CELL_SHINGLES = 1 << 19
+"""About how many shingles of a region are compared with as many others in one piece of work."""
 
 _FACTORS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -53,7 +60,7 @@ def shingle_sets(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         hashes.append(mix(h))
     keys = np.unique(block.keys(np.concatenate(texts), np.concatenate(hashes)))
     bits = np.uint64(block.n_rows.bit_length())
-    return (keys >> (np.uint64(64) - bits)).astype(np.int64), mix(keys << bits)
+    return (keys >> (np.uint64(64) - bits)).astype(np.int64), mix((keys << bits) >> np.uint64(64 - HASH_BITS))
 
 
 def _identity(docs: DataFrame) -> list[Column]:
@@ -97,29 +104,31 @@ def sketch(docs: DataFrame) -> DataFrame:
         measure, f"doc_id {kind}, text_hash long, n_shingles long, set_a long, set_b long, prefixes array<long>, rests array<long>")
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes worth comparing: a < b, and in how many places of the forest they met."""
-    spark = nodes.sparkSession
+def region_members(nodes: DataFrame) -> DataFrame:
+    """node, tree, prefix and rest for every region of two or more nodes, with the region's size n."""
     forest = nodes.select("node", F.posexplode(F.arrays_zip("prefixes", "rests")).alias("tree", "t")).select(
         "node", "tree", F.col("t.prefixes").alias("prefix"), F.col("t.rests").alias("rest"))
-    region = ["tree", "prefix"]
-    sizes = forest.groupBy(*region).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = store(spark, forest.join(sizes, region), "forest")
+    sizes = forest.groupBy(*REGION).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return forest.join(sizes, REGION)
+
+
+def candidates(members: DataFrame) -> DataFrame:
+    """Pairs of nodes worth comparing first: a < b, and in how many places of the forest they met."""
     central = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    leaders = members.join(central, "node").groupBy(*region).agg(
-        F.max(F.struct("weight", -F.col("node"))).alias("first")).select(*region, (-F.col("first.col2")).alias("other"))
-    to_leader = members.join(leaders, region).select("node", "other")
+    leaders = members.join(central, "node").groupBy(*REGION).agg(
+        F.max(F.struct("weight", -F.col("node"))).alias("first")).select(*REGION, (-F.col("first.col2")).alias("other"))
+    to_leader = members.join(leaders, REGION).select("node", "other")
     slices = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / REGION_ROWS))
-    order = Window.partitionBy(*region, slices).orderBy("rest", "node")
+    order = Window.partitionBy(*REGION, slices).orderBy("rest", "node")
     before = F.array(*(F.lag("node", k).over(order) for k in range(1, NEIGHBOURS + 1)))
     near = members.select("node", before.alias("before")).select("node", F.explode("before").alias("other"))
     pairs = to_leader.union(near).where("node <> other")
     return pairs.groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).agg(F.count(F.lit(1)).alias("met"))
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
+def node_shingles(chosen: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """node and its full shingle set, for the chosen nodes."""
+    wanted = chosen.distinct().join(nodes, "node").select(
         "node", F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text"))
     known = docs.select(*_identity(docs))
     texts = known.join(wanted, known["doc_id"].eqNullSafe(wanted["_doc"]) & (known["text_hash"] == wanted["_text"])).select("node", "text")
@@ -133,13 +142,88 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     [batch["node"].slice(block.first_row, block.n_rows), pa.ListArray.from_arrays(edges, pa.array(hashes.view(np.int64)))],
                     ["node", "shingles"])
 
-    sets = store(docs.sparkSession, texts.dropDuplicates(["node"]).mapInArrow(shingles, "node long, shingles array<long>"), "shingles")
+    return store(docs.sparkSession, texts.dropDuplicates(["node"]).mapInArrow(shingles, "node long, shingles array<long>"), "shingles")
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    sets = node_shingles(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs)
     a, b = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     both = pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", common.alias("i"), (F.size("set_a") + F.size("set_b")).alias("n"))
     return both.where(100 * F.col("i") >= SIMILAR_PERCENT * (F.col("n") - F.col("i"))).select("a", "b")
 
 
+def common_shingles(shingles: np.ndarray, sizes: np.ndarray, seekers: np.ndarray) -> np.ndarray:
+    """How many shingles each seeker has in common with each set; `shingles` has all sets in a row."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, code, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    often = 32 * times > len(sizes)
+    column = np.cumsum(often) - 1
+    dense = np.zeros((len(sizes), int(often.sum())), np.float32)
+    mine = often[code]
+    dense[owner[mine], column[code[mine]]] = 1
+    common = (dense[seekers] @ dense.T).astype(np.int64)
+    rare = ~mine & (times[code] > 1)
+    owner, code = owner[rare], code[rare]
+    edges, marked = np.searchsorted(owner, np.arange(len(sizes) + 1)), np.zeros(len(times), bool)
+    for row, seeker in enumerate(seekers):
+        own = code[edges[seeker]:edges[seeker + 1]]
+        if len(own):
+            marked[own] = True
+            common[row] += np.bincount(owner[marked[code]], minlength=len(sizes))
+            marked[own] = False
+    return common
+
+
+def links_between_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs of groups (a, b) that a link joins, from all pairs of nodes that share a region.
+
+    `groups` has the root of every node. In a region all nodes outside its largest group seek
+    links with all others. Large regions are cut into cells in which a part of the seekers
+    meets a part of the nodes, so that every such pair meets in one cell. Regions so small
+    that their nodes were all candidates of each other are left out.
+    """
+    known = members.where(F.col("n") > NEIGHBOURS + 1).select(*REGION, "node").join(groups, "node")
+    sizes = known.groupBy(*REGION, "root").agg(F.sum("n_shingles").alias("size"))
+    mixed = sizes.groupBy(*REGION).agg(
+        F.count(F.lit(1)).alias("n_groups"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("largest")).where("n_groups > 1")
+
+    def parts(size: Column) -> Column:
+        return F.ceil(size / CELL_SHINGLES).cast("int")
+
+    placed = known.join(mixed.select(*REGION, "largest", parts(F.col("size")).alias("n_parts"),
+                                     parts(F.col("size") - F.col("largest.size")).alias("n_seeking")), REGION).select(
+        *REGION, "node", "root", "n_parts", "n_seeking", F.pmod(F.xxhash64("node"), "n_parts").cast("int").alias("part"),
+        F.when(F.col("root") != F.col("largest.root"), F.pmod(F.xxhash64("node", F.lit(1)), "n_seeking")).otherwise(-1).cast("int").alias("seeking"))
+    met = F.transform(F.sequence(F.lit(0), F.col("n_seeking") - 1), lambda k: F.struct(F.col("part").alias("part"), k.alias("seeking")))
+    sought = F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), lambda k: F.struct(k.alias("part"), F.col("seeking").alias("seeking")))
+    cells = F.when(F.col("seeking") < 0, met).otherwise(F.array_union(met, sought))
+    placed = store(docs.sparkSession, placed.select(*REGION, "node", "root", "part", "seeking", F.explode(cells).alias("cell")).select(
+        *REGION, "cell", "node", "root", (F.col("part") == F.col("cell.part")).alias("met"), (F.col("seeking") == F.col("cell.seeking")).alias("seeks")), "cells")
+    sets = node_shingles(placed.select("node"), nodes, docs)
+    together = placed.join(sets, "node").groupBy(*REGION, "cell").agg(
+        F.collect_list(F.struct("root", "met", "seeks", "shingles")).alias("rows")).select("rows")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 2), np.int64)]
+            for k in range(batch.num_rows):
+                root, met, seeks, sets = batch["rows"].slice(k, 1).flatten().flatten()
+                root, met = np.asarray(root), met.to_numpy(zero_copy_only=False)
+                seekers = np.flatnonzero(seeks.to_numpy(zero_copy_only=False))
+                n = np.diff(np.asarray(sets.offsets))
+                common = common_shingles(np.asarray(sets.flatten()), n, seekers)
+                similar = 100 * common >= SIMILAR_PERCENT * (n[seekers, None] + n - common)
+                a, b = np.nonzero(similar & met & (root[seekers, None] != root))
+                a, b = root[seekers[a]], root[b]
+                found.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], 1), axis=0))
+            a, b = np.unique(np.concatenate(found), axis=0).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return together.mapInArrow(compare, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """Every row with its group: doc_id, text_hash, n_shingles, component_id, kept.
 
@@ -151,10 +235,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = store(spark, sketch(docs), "sketches")
     digest = ["set_a", "set_b"]
-    first = F.min_by(F.struct("doc_id", "text_hash", "prefixes", "rests"), F.struct("doc_id", "text_hash")).alias("f")
+    first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "prefixes", "rests"), F.struct("doc_id", "text_hash")).alias("f")
     nodes = store(spark, rows.where("n_shingles > 0").groupBy(*digest).agg(first, F.min("doc_id").alias("first_doc")).select(
         F.monotonically_increasing_id().alias("node"), *digest, "first_doc", "f.*"), "nodes")
-    pairs = store(spark, candidates(nodes), "candidates")
+    members = store(spark, region_members(nodes), "forest")
+    pairs = store(spark, candidates(members), "candidates")
     ends = pairs.select("a", "b", "met", F.explode(F.array("a", "b")).alias("node"))
     best = ends.groupBy("node").agg(F.max(F.struct("met", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
     links = store(spark, confirmed(best, nodes, docs), "links")
@@ -166,8 +251,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (pairs.join(best, ["a", "b"], "left_anti").join(root("a"), "a", "left").join(root("b"), "b", "left")
              .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
     links = links.union(confirmed(apart, nodes, docs))
-    groups = store(spark, connected_components(links), "groups")
-    known = nodes.join(groups, "node", "left").select(*digest, "first_doc", F.coalesce("root", "node").alias("root"))
+    groups = store(spark, nodes.select("node", "n_shingles").join(connected_components(links), "node", "left").select(
+        "node", "n_shingles", F.coalesce("root", "node").alias("root")), "groups")
+    joined = connected_components(links_between_groups(members, groups, nodes, docs)).toDF("root", "joined")
+    known = nodes.join(groups.join(joined, "root", "left").select("node", F.coalesce("joined", "root").alias("root")), "node").select(
+        *digest, "first_doc", "root")
     smallest = known.groupBy("root").agg(F.min("first_doc").alias("component"))
     named = known.join(smallest, "root").select(*digest, "component")
     return rows.join(named, digest, "left").select(

@@ -7,6 +7,9 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from courtline.llm.decontaminate import contamination_report, drop_contaminated
 from courtline.llm.near_duplicates import drop_near_duplicates, near_duplicate_report
 from courtline.llm.quality import judge_documents
@@ -117,3 +120,30 @@ def test_near_duplicate_groups(spark):
     assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
     assert {r.doc_id for r in drop_near_duplicates(docs.union(docs)).collect()} == {i for i in range(len(texts)) if group[i] == i}
     assert near_duplicate_report(docs.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("changed", [4, 5])
+def test_large_groups_of_near_copies_stay_whole(spark, changed):
+    rng = random.Random(changed)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for i in range(3000):
+        own = list(base)
+        for k in rng.sample(range(200), changed):
+            own[k] = f"x{i}y{k}"
+        texts.append(own)
+    has = np.zeros((len(texts), 196), np.float32)
+    for i, own in enumerate(texts):  # a changed word is in no other text, so only the base's shingles can be common
+        has[i] = [own[k:k + 5] == base[k:k + 5] for k in range(196)]
+    common = has @ has.T
+    linked = 100 * common >= 75 * (2 * 196 - common)
+    group = np.arange(len(texts))
+    while True:
+        low = np.where(linked, group, len(texts)).min(1)
+        low = np.minimum(low, group)
+        if (low == group).all():
+            break
+        group = low
+    got = {r.doc_id: r.component_id for r in near_duplicate_report(_frame(spark, map(" ".join, texts))).collect()}
+    assert len(set(group.tolist())) < len(texts)
+    assert got == dict(enumerate(group.tolist()))
