@@ -26,14 +26,13 @@ REPEAT_WORDS = 8
 class QualityLimits:
     """A document needs `min_words` words, at most `max_repeated` percent of them in repeated runs.
 
-    A line is boilerplate if more than `line_texts` different texts of a host have it and they
-    are more than `line_share` of the host's texts. `min_left` of the words must be left.
+    A line is boilerplate if more than `line_texts` different texts of a host have it, however
+    many texts the host has. `min_left` of the words must be left.
     """
 
     min_words: int = 20
     max_repeated: int = 30
     line_texts: int = 10
-    line_share: float = 0.05
     min_left: float = 0.5
 
 
@@ -110,10 +109,8 @@ def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits
     """
     texts = store(docs.sparkSession, measure_texts(docs, host), "quality")
     lines = texts.select("host", "text_hash", F.explode(F.array_distinct("line_hashes")).alias("line"))
-    sizes = texts.groupBy("host").agg(F.count_distinct("text_hash").alias("host_texts"))
     common = (lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > limits.line_texts).join(sizes, "host")
-              .where(F.col("n") > limits.line_share * F.col("host_texts")).select("host", "line"))
+              .where(F.col("n") > limits.line_texts).select("host", "line"))
     of_text = texts.dropDuplicates(["host", "text_hash"]).select(
         "host", "text_hash", F.explode(F.arrays_zip("line_hashes", "line_words")).alias("l"))
     lost = (of_text.select("host", "text_hash", F.col("l.line_hashes").alias("line"), F.col("l.line_words").alias("words"))

@@ -64,6 +64,14 @@ def test_boilerplate_is_counted_per_host_and_text(spark):
     assert all(got[i] for i in got if i >= 100)
 
 
+def test_boilerplate_of_a_large_host_is_found(spark):
+    menu = "Home - About - Contact - " + " ".join(f"item{k}" for k in range(30))
+    own = [" ".join(f"word{i}x{k}" for k in range(25)) for i in range(600)]
+    rows = [(i, f"{menu}\n{t}" if i < 11 else t, "a") for i, t in enumerate(own)]
+    got = {r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert {i for i in got if not got[i]} == set(range(11))
+
+
 def test_benchmark_phrases(spark):
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(40)] + ["é", "the"]
