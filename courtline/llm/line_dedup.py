@@ -7,6 +7,10 @@ of a group of copies. The pointers from one document to another are aligned by p
 diff: lines that both have once are matched along their longest common order, then the
 repeated lines between them. What is aligned in long enough blocks leaves the later
 document.
+
+A block may also stand in a document that is not the first to have its lines, or several
+times in one document. So the shortest long enough runs that start or end at each line are
+looked up in all earlier documents; together they cover every common block.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from courtline.llm.text_blocks import mix, powers
+
 MIN_BLOCK_WORDS = 25
 """Shortest aligned block, in words, that is removed; shorter ones are common phrases or notices."""
 
@@ -73,12 +79,10 @@ def removed_lines(lines: np.ndarray, first_doc: np.ndarray, there: np.ndarray, u
     return np.concatenate(long) if long else np.zeros(0, np.int64)
 
 
-def shared_lines(docs: DataFrame) -> DataFrame:
-    """Every line that an earlier document has too, with its place in both documents.
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """doc (doc_id, text hash) and its lines that have a word: place among all lines, hash and words.
 
-    A document is a doc_id with its text, so rows that repeat both are one document. White
-    space at the ends of a line does not count; lines without a word are left out, and
-    `line` numbers the others. `at` is the line's place among all lines.
+    White space at the ends of a line does not count.
     """
     def known(line: Column, at: Column) -> Column:
         said = F.btrim(line, F.lit(" \t\r\f"))
@@ -86,9 +90,17 @@ def shared_lines(docs: DataFrame) -> DataFrame:
         return F.struct(at.alias("at"), F.xxhash64(said).alias("hash"), F.when(said == "", 0).otherwise(words).alias("words"))
 
     every = F.transform(F.split("text", "\n", -1), known)
-    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"),
-                        F.filter(every, lambda x: x.words > 0).alias("lines"))
-    lines = lines.select("doc", F.posexplode("lines").alias("line", "l")).select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("doc"),
+                       F.filter(every, lambda x: x.words > 0).alias("lines"))
+
+
+def shared_lines(docs: DataFrame) -> DataFrame:
+    """Every line that an earlier document has too, with its place in both documents.
+
+    A document is a doc_id with its text, so rows that repeat both are one document. `line`
+    numbers the lines that have a word, `at` is the line's place among all lines.
+    """
+    lines = worded_lines(docs).select("doc", F.posexplode("lines").alias("line", "l")).select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
     same = Window.partitionBy("doc", "hash")
     lines = lines.withColumns({
         "nth": F.row_number().over(same.orderBy("line")), "times": F.count(F.lit(1)).over(same)})
@@ -126,6 +138,53 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Data
         align, f"doc_id {kind}, text long, removed array<boolean>").where(F.size("removed") > 0)
 
 
+def shortest_runs(words: np.ndarray, edges: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the shortest runs of `min_words` words that start or end at each line.
+
+    Entry k and k + 1 of `edges` bound document k; runs do not leave their document.
+    """
+    upto, line = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    doc = np.searchsorted(edges, line, side="right") - 1
+    end = np.searchsorted(upto, upto[line] + min_words)
+    start = np.searchsorted(upto, upto[line + 1] - min_words, side="right") - 1
+    ahead, back = end <= edges[doc + 1], start >= edges[doc]
+    runs = np.stack([np.concatenate([line[ahead], start[back]]), np.concatenate([end[ahead], line[back] + 1])], 1)
+    return tuple(np.unique(runs, axis=0).T)
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """For documents with runs of lines that any earlier document has: doc_id, text hash, and which lines they span."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = np.asarray(batch["lines"].offsets).astype(np.int64)
+            at, hashes, words = (np.asarray(f) for f in batch["lines"].flatten().flatten())
+            start, end = shortest_runs(words, edges - edges[0], min_words)
+            up, down = powers(len(at) + 1)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes.view(np.uint64)) * up[:len(at)])])
+            runs = mix((sums[end] - sums[start]) * down[start])
+            doc = np.searchsorted(edges - edges[0], start, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"].take(pa.array(doc)), pa.array(runs.view(np.int64)), pa.array(at[start]), pa.array(at[end - 1])],
+                ["doc", "run", "first", "last"])
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            masks = []
+            for spans in batch["spans"].to_pylist():
+                change = np.zeros(max(s["last"] for s in spans) + 2, np.int64)
+                np.add.at(change, [s["first"] for s in spans], 1)
+                np.add.at(change, [s["last"] + 1 for s in spans], -1)
+                masks.append(np.cumsum(change[:-1]) > 0)
+            yield pa.RecordBatch.from_arrays([*batch["doc"].flatten(), pa.array(masks, pa.list_(pa.bool_()))], ["doc_id", "text", "removed"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    runs = worded_lines(docs).where(F.size("lines") > 0).mapInArrow(
+        find, f"doc struct<doc_id:{kind},text:long>, run long, first int, last int")
+    earliest = runs.groupBy("run").agg(F.min("doc").alias("holder"), F.max("doc").alias("other")).where("holder < other").select("run", "holder")
+    return runs.join(earliest, "run").where("doc > holder").groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans")).mapInArrow(
+        span, f"doc_id {kind}, text long, removed array<boolean>")
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """The documents without the passages that a document of smaller doc_id already has.
 
@@ -135,9 +194,14 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     rows that share a doc_id but not the text, the one with the smaller text hash comes
     first; rows that repeat both count as one document. A NULL doc_id is the smallest.
     """
-    gone = repeated_passages(docs, min_words).toDF("_doc", "_text", "_removed")
+    gone = repeated_passages(docs, min_words).union(repeated_runs(docs, min_words)).groupBy("doc_id", "text").agg(
+        F.collect_list("removed")).toDF("_doc", "_text", "_removed")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_text"]), "left")
-    left = F.filter(F.split(docs["text"], "\n", -1), lambda _, i: ~F.coalesce(F.get("_removed", i), F.lit(False)))
+
+    def stays(line: Column, i: Column) -> Column:
+        return (F.btrim(line, F.lit(" \t\r\f")) == "") | ~F.exists("_removed", lambda lines: F.coalesce(F.get(lines, i), F.lit(False)))
+
+    left = F.filter(F.split(docs["text"], "\n", -1), stays)
     text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
 

@@ -28,6 +28,13 @@ def test_short_lines_add_up_to_a_passage_across_earlier_documents(spark):
     assert _texts(spark, rows)[2] == (3, "mine\nmine too")
 
 
+def test_every_copy_of_a_passage_goes_whatever_document_has_it(spark):
+    lines = [" ".join(f"v{i}{k}" for k in range(10)) for i in range(4)]
+    passage = "\n".join(lines)
+    rows = [(1, "\n".join(reversed(lines))), (2, f"{passage}\n{A}"), (3, f"mine\n{passage}\n\nand\n{passage}\n{A}\nmore\n{A}")]
+    assert _texts(spark, rows) == [(1, rows[0][1]), (2, rows[1][1]), (3, "mine\n\nand\nmore")]
+
+
 def test_repeated_ids_rows_and_copies(spark):
     rows = [(1, A), (1, A), (2, f"{B}\nx"), (2, f"y\n{B}"), (None, C), (3, C), *((i, A) for i in range(10, 60))]
     got = _texts(spark, rows)
