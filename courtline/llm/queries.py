@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, toxicity
+from courtline.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, simhash, toxicity
 from courtline.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to a model learned from six sevenths of them."""
     return language_model.score_texts(read_table(spark, data_dir, "documents"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the group that close fingerprints form."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
