@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, quality, repeats, secret_scan, simhash, toxicity
+from courtline.llm import decontaminate, language_model, line_dedup, near_duplicates, packing, phrases, quality, repeats, secret_scan, simhash, toxicity
 from courtline.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group that close fingerprints form."""
     return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
