@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from courtline.llm.phrases import collocations, same_text
+from courtline.llm.phrases import FILTER_BITS, collocations, phrases_by_text
 
 
 def _brute_force(rows, min_count, top):
@@ -63,7 +64,10 @@ def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
 
 
-def test_spans_are_told_apart_by_text():
-    data = np.frombuffer(b"abcabdabc" + b"z" * 100 + b"z" * 99 + b"y", np.uint8)
-    starts, ends = np.array([0, 3, 6, 0, 9, 109, 9]), np.array([3, 6, 9, 2, 109, 209, 109])
-    assert same_text(data, starts, ends, np.array([0, 0, 0, 0, 4, 4, 4])).tolist() == [True, False, True, False, True, False, True]
+def test_runs_that_share_a_fingerprint_are_counted_by_text(spark):
+    docs = spark.createDataFrame([(1, "one two. one two. two three", "en"), (2, "one  two one", "en")], "doc_id long, text string, lang string")
+    texts = docs.select("*", F.xxhash64("lang").alias("lang_hash"))
+    everything = spark.sparkContext.broadcast(np.full(1 << (FILTER_BITS - 6), ~np.uint64(0)))
+    found = {r.phrase: (r.size, r.n, r.doc_id, r.start) for r in phrases_by_text(texts, everything).collect()}
+    assert found == {"one": (1, 4, 1, 0), "two": (1, 4, 1, 4), "three": (1, 1, 1, 22), "one two": (2, 3, 1, 0),
+                     "two three": (2, 1, 1, 18), "two one": (2, 1, 2, 5), "one two one": (3, 1, 2, 0)}
