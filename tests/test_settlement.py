@@ -76,6 +76,27 @@ def test_stream_equals_batch_split_over_files(spark, scratch_dir):
     assert {r.sheet_row: r.actual for r in again.collect()} == want
 
 
+def test_finished_days_leave_the_stream_and_late_snapshots_still_count(spark, scratch_dir):
+    events = spark.createDataFrame([(f"g{d}", TIP + dt.timedelta(days=d), "Home", "Away") for d in range(9)], EVENTS)
+    landing, out, ckpt = (f"{scratch_dir}/{name}" for name in ("landing", "out", "ckpt"))
+    sheet = spark.createDataFrame([(d, dt.date(2024, 3, 1) + dt.timedelta(days=d), "Ann", "pts", 1.5, "B") for d in (0, 8)], SHEET)
+
+    def land(seq, day, hours, pts):
+        row = (seq, f"g{day}", TIP + dt.timedelta(days=day, hours=hours), _body({"Ann": _stats(pts)}))
+        spark.createDataFrame([row], PAYLOADS).coalesce(1).write.mode("append").parquet(landing)
+        settled = live.run_live_settlement(spark, landing, events, sheet, out, ckpt)
+        state = spark.read.format("statestore").option("stateVarName", "newest").load(ckpt)
+        return [r.actual for r in settled.orderBy("sheet_row").collect()], [str(r.key.game_day) for r in state.collect()]
+
+    assert land(1, 0, 2, 10) == (["10", None], ["2024-03-01"])
+    assert land(2, 8, 2, 20) == (["10", "20"], ["2024-03-09"])
+    # The first day is finished: an older snapshot of it changes nothing, a newer one counts.
+    assert land(3, 0, 1, 7) == (["10", "20"], ["2024-03-09"])
+    assert land(4, 0, 3, 13) == (["13", "20"], ["2024-03-09"])
+    versions = spark.read.schema(live.STORED_SCHEMA).parquet(out).groupBy("game_day").count().collect()
+    assert live.stored_stats(spark, out).count() == 2 and len(versions) == 2
+
+
 def test_stream_equals_batch_on_landed_tables(spark, sf001):
     batch = sorted(tuple(r) for r in jobs.settle_actuals(spark, sf001).collect())
     stream = sorted((r.sheet_row, r.actual) for r in jobs.live_settlement(spark, sf001).collect())
