@@ -397,13 +397,18 @@ def team_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.team_rosters(game_logs(spark, data_dir, ["team"]))
 
 
+def _side_rosters(spark: SparkSession, logs: DataFrame) -> DataFrame:
+    return context.side_rosters(logs, store(spark, context.roster_arrays(logs), "rosters"))
+
+
 def roster_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rostered player of both teams of each game side, absentees at zero."""
-    return context.roster_zero_fill(game_logs(spark, data_dir, ["team", "opp", *context.ROSTER_STATS]))
+    return context.roster_zero_fill(_side_rosters(spark, store(
+        spark, game_logs(spark, data_dir, ["team", "opp", *context.ROSTER_STATS]), "roster_logs")))
 
 
 def _game_stats(spark: SparkSession, logs: DataFrame) -> DataFrame:
-    return store(spark, context.game_stat_maps(context.roster_zero_fill(logs)), "game_stats")
+    return store(spark, context.game_stat_maps(_side_rosters(spark, logs)), "game_stats")
 
 
 def game_stat_maps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,9 @@ bounded by a roster, so no key can collect an unbounded number of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,49 +42,54 @@ def team_rosters(logs: DataFrame) -> DataFrame:
     return logs.select("team", "player").distinct()
 
 
-def roster_zero_fill(logs: DataFrame, stats=ROSTER_STATS) -> DataFrame:
-    """For each game side, one row per rostered player of either team.
+def roster_arrays(logs: DataFrame) -> DataFrame:
+    """(team, roster): every team's players in one sorted array."""
+    return logs.where(F.col("team").isNotNull()).groupBy("team").agg(F.array_sort(F.collect_set("player")).alias("roster"))
+
+
+def side_rosters(logs: DataFrame, rosters: DataFrame | None = None, stats=ROSTER_STATS) -> DataFrame:
+    """One row per game side with both rosters as arrays, `teammates` and `opponents`.
 
-    The side's own team roster gives side 'teammates', the opponent's roster
-    side 'opponents'. Stats are the player's values on that date for that
-    team, 0 when the player has no row or the value is NULL.
+    An element has a player and their stats on that date for that team, 0 without a row or value.
+    `rosters` is a stored `roster_arrays`: its size is known then, so while it is small Spark
+    hands it to every task and game sides are never dealt by their few teams.
     """
-    games = distinct_games(logs)
-    rosters = team_rosters(logs)
-    own = (games.join(rosters, "team")
-           .select(*GAME_SIDE, F.lit("teammates").alias("side"), "player",
-                   F.col("team").alias("_stat_team")))
-    other = (games.join(rosters.withColumnRenamed("team", "opp"), "opp")
-             .select(*GAME_SIDE, F.lit("opponents").alias("side"), "player",
-                     F.col("opp").alias("_stat_team")))
-    values = logs.select("date", F.col("team").alias("_stat_team"), "player", *stats)
-    return (own.unionByName(other)
-            .join(values, ["date", "_stat_team", "player"], "left")
-            .select(*GAME_SIDE, "side", "player",
-                    *[F.coalesce(F.col(s), F.lit(0)).cast("int").alias(s) for s in stats]))
-
-
-def _metric_value(parts: list[str]) -> Column:
-    out = F.col(parts[0])
-    for p in parts[1:]:
-        out = out + F.col(p)
+    rosters = roster_arrays(logs) if rosters is None else rosters
+    values = F.struct(*[F.coalesce(F.col(s), F.lit(0)).cast("int").alias(s) for s in stats])
+    played = logs.groupBy("date", "team").agg(F.map_from_entries(F.collect_list(F.struct("player", values))).alias("played"))
+    nobody = F.array().cast(f"array<struct<player:string,{','.join(f'{s}:int' for s in stats)}>>")
+    out = distinct_games(logs)
+    for side, team in zip(SIDES, ("team", "opp")):
+        def filled(player: Column) -> Column:
+            own = F.try_element_at("_played", player)
+            return F.struct(player.alias("player"), *[F.coalesce(own[s], F.lit(0)).alias(s) for s in stats])
+
+        out = (out.join(played.toDF("date", team, "_played"), ["date", team], "left")
+               .join(rosters.toDF(team, "_roster"), team, "left")
+               .withColumn(side, F.coalesce(F.transform("_roster", filled), nobody)).drop("_played", "_roster"))
     return out
 
 
-def game_stat_maps(dense: DataFrame, metrics: dict = GAME_MAP_METRICS) -> DataFrame:
-    """Fold zero-filled roster rows into player -> value maps per game side.
+def roster_zero_fill(sides: DataFrame) -> DataFrame:
+    """The players of `side_rosters` as rows: game side, side, player and stats."""
+    def named(side: str) -> Column:
+        return F.transform(side, lambda p: F.struct(F.lit(side).alias("side"), p.alias("p")))
+
+    return sides.select(*GAME_SIDE, F.inline(F.concat(*map(named, SIDES)))).select(*GAME_SIDE, "side", "p.*")
+
+
+def game_stat_maps(sides: DataFrame, metrics: dict = GAME_MAP_METRICS) -> DataFrame:
+    """The players of `side_rosters` as player -> value maps per game side.
 
     One row per (date, team, opp) with `teammates_<metric>` (focal players
     included) and `opponents_<metric>` maps; an empty side is an empty map.
-    Map entries are sorted by player so equal inputs give equal maps.
+    All maps of a side have the same players in the same order.
     """
-    aggs = []
-    for side in SIDES:
-        for metric, parts in metrics.items():
-            entry = F.when(F.col("side") == side, F.struct(F.col("player"), _metric_value(parts)))
-            aggs.append(F.map_from_entries(F.array_sort(F.collect_list(entry)))
-                        .alias(f"{side}_{metric}"))
-    return dense.groupBy(*GAME_SIDE).agg(*aggs)
+    def by_player(side: str, parts: list[str]) -> Column:
+        return F.map_from_entries(F.transform(side, lambda p: F.struct(p["player"], reduce(add, (p[part] for part in parts)))))
+
+    return sides.select(*GAME_SIDE, *[by_player(side, parts).alias(f"{side}_{metric}")
+                                      for side in SIDES for metric, parts in metrics.items()])
 
 
 def roster_contains(game_stats: DataFrame, players: DataFrame | None = None) -> DataFrame:
@@ -150,21 +158,21 @@ def map_to_columns(game_stats: DataFrame, logs: DataFrame, positions: DataFrame,
                    fields=POSITION_FIELDS) -> DataFrame:
     """Leave-one-out position sums read from the per-game player maps.
 
-    Each map of a game side is exploded once, its entries summed by the
-    player's position, and the focal player's own teammates value is
-    subtracted. Zero-filled entries add nothing. One row per (player, date)
-    of the logs whose player has a G, F or C position.
+    The maps of a game side are read together, their players' values summed by
+    position, and the focal player's own teammates value is subtracted.
+    Zero-filled entries add nothing. One row per (player, date) of the logs
+    whose player has a G, F or C position.
     """
     pos = player_positions(positions)
-    entries = None
-    for side, metric, _ in fields:
-        e = game_stat_maps_entries(game_stats, f"{side}_{metric}")
-        entries = e if entries is None else entries.unionByName(e)
-    sums = (entries.join(pos, "player")
-            .groupBy(*GAME_SIDE)
-            .agg(*[F.coalesce(F.sum(F.when((F.col("field") == f"{side}_{metric}")
-                                           & (F.col("pos") == p), F.col("value"))), F.lit(0))
-                   .alias(f"_s_{side}_{metric}_{p}")
+
+    def players(side: str) -> Column:
+        names = [f"{side}_{metric}" for s, metric, _ in fields if s == side]
+        together = F.arrays_zip(F.map_keys(names[0]), *[F.map_values(n) for n in names])
+        return F.transform(together, lambda e: F.struct(e["0"].alias("player"), *[
+            (e[str(names.index(n) + 1)] if n in names else F.lit(0)).alias(f"_v_{n}") for n in (f"{s}_{m}" for s, m, _ in fields)]))
+
+    sums = (game_stats.select(*GAME_SIDE, F.inline(F.concat(*map(players, SIDES)))).join(pos, "player").groupBy(*GAME_SIDE)
+            .agg(*[F.sum(F.when(F.col("pos") == p, F.col(f"_v_{side}_{metric}")).otherwise(0)).alias(f"_s_{side}_{metric}_{p}")
                    for side, metric, _ in fields for p in POSITIONS]))
     focal = logs.select("player", *GAME_SIDE).join(pos, "player")
     own_maps = game_stats.select(*[F.col(c).alias(f"_g_{c}") for c in GAME_SIDE],
@@ -192,12 +200,6 @@ def map_to_columns(game_stats: DataFrame, logs: DataFrame, positions: DataFrame,
     return joined.select(*out)
 
 
-def game_stat_maps_entries(game_stats: DataFrame, field: str) -> DataFrame:
-    """(date, team, opp, field, player, value) for every entry of one map column."""
-    return game_stats.select(*GAME_SIDE, F.lit(field).alias("field"),
-                             F.explode(field).alias("player", "value"))
-
-
 def training_table(logs: DataFrame, totals: DataFrame, markets: list[str],
                    keys: DataFrame | None = None) -> DataFrame:
     """One training row per (player, date, market): features plus the market value as label.

@@ -19,7 +19,7 @@ def test_zero_fill_keeps_absent_teammates(spark):
     logs = _logs(spark, [("A", D1, "X", "Y", "G", 10, 1, 1, 0, 0, 0),
                          ("B", D1, "X", "Y", "F", 7, 2, 2, 1, 1, 1),
                          ("A", D2, "X", "Y", "G", 12, 1, 1, 0, 0, 0)])
-    maps = context.game_stat_maps(context.roster_zero_fill(logs))
+    maps = context.game_stat_maps(context.side_rosters(logs))
     day2 = maps.filter(f"date = '{D2}' and team = 'X'").collect()[0]
     assert day2.teammates_points == {"A": 12, "B": 0}
     assert day2.opponents_points == {}
@@ -45,7 +45,7 @@ def test_both_routes_to_position_sums_agree(spark):
                          ("A", D2, "X", "Z", "G", 15, 2, 2, 0, 0, 1),
                          ("E", D2, "Z", "X", "X", 4, 1, 1, 0, 0, 0)])
     positions = logs.groupBy("player").agg({"pos": "max"}).withColumnRenamed("max(pos)", "pos")
-    maps = context.game_stat_maps(context.roster_zero_fill(logs))
+    maps = context.game_stat_maps(context.side_rosters(logs))
     cols = ["player", "date", *context.POSITION_COLUMNS]
     direct = sorted(tuple(r) for r in context.position_totals(logs, positions).select(cols).collect())
     via_maps = sorted(tuple(r) for r in
