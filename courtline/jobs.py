@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import parse
 from courtline.operators import (
-    cleaning, consistency, context, forecast, injuries, odds, ordering, picks, profiles, reports,
+    absence, arrivals, cleaning, consistency, context, forecast, injuries, odds, ordering, picks, profiles, reports,
     rotation, settlement, similarity,
 )
 from courtline.plans import ingest
@@ -127,6 +127,12 @@ def clean_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.logs.select(*CLEAN_COLUMNS)
 
 
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each scheduled game and side, which box scores arrived, how late, and which were restated."""
+    return arrivals.ingest_audit(read_table(spark, data_dir, "game_events"), read_table(spark, data_dir, "teams"),
+                                 _lines(spark, data_dir))
+
+
 # ---------------------------------------------------------------- history and profiles
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,6 +302,20 @@ def keyed_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("bookmaker", "game_id", "player", "market", "line")
 
 
+QUOTE_COLUMNS = ["payload_seq", "book_pos", "outcome_pos", "bookmaker", "market_key", "game_id", "description", "name",
+                 "home_team", "away_team", "point", "price"]
+
+
+def quote_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all quotes as JSON documents nested by bookmaker and market, and read them back."""
+    out = job_dir(spark, "quote_documents")
+    quotes = odds.team_codes(_quotes(spark, data_dir), read_table(spark, data_dir, "teams")).drop("home_team", "away_team").withColumnsRenamed(
+        {"side": "name", "home_code": "home_team", "away_code": "away_team"}).select(*QUOTE_COLUMNS)
+    # A payload has few quotes, so a thousand payloads keep a document small, however often a game is polled.
+    sinks.write_nested_json(quotes, ("bookmaker", "market_key"), out, odds.QUOTE_KEY, F.floor(F.col("payload_seq") / 1000))
+    return sinks.read_nested_json(spark, out, ("bookmaker", "market_key"), quotes.schema)
+
+
 def slate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game ids of the last slate day that start by its cutoff."""
     return feeds.slate_events(read_table(spark, data_dir, "game_events"))
@@ -350,6 +370,14 @@ def injury_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "name_aliases"))
 
 
+def absence_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each player now out injured, every teammate's stats in games with and without them."""
+    columns = ["team", "mp", *MARKETS]
+    everyone = cleaning.clean_game_logs(_lines(spark, data_dir), keep_scoreless=True, columns=columns)[0]
+    return absence.absence_effect(store(spark, game_logs(spark, data_dir, ["pos", *columns]), "game_logs"), everyone,
+                                  injury_status(spark, data_dir))
+
+
 # ---------------------------------------------------------------- screening
 
 def hit_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,17 +29,21 @@ def feed_market(market_key: Column, markets: dict = FEED_MARKETS) -> Column:
     return F.try_element_at(mapping, market_key)
 
 
-def code_lookup(quotes: DataFrame, teams: DataFrame, markets: dict = FEED_MARKETS) -> DataFrame:
-    """Map the market key to a stat column (dropping others) and team names to codes."""
+def team_codes(quotes: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add the codes of both teams, NULL for unknown names."""
     names = teams.select("team_name", "team_code")
     home = names.select(F.col("team_name").alias("_hn"), F.col("team_code").alias("home_code"))
     away = names.select(F.col("team_name").alias("_an"), F.col("team_code").alias("away_code"))
-    return (quotes.withColumn("market", feed_market(F.col("market_key"), markets))
-            .filter(F.col("market").isNotNull())
-            .join(home, F.col("home_team") == F.col("_hn"), "left").drop("_hn")
+    return (quotes.join(home, F.col("home_team") == F.col("_hn"), "left").drop("_hn")
             .join(away, F.col("away_team") == F.col("_an"), "left").drop("_an"))
 
 
+def code_lookup(quotes: DataFrame, teams: DataFrame, markets: dict = FEED_MARKETS) -> DataFrame:
+    """Map the market key to a stat column (dropping others) and team names to codes."""
+    return team_codes(quotes.withColumn("market", feed_market(F.col("market_key"), markets))
+                      .filter(F.col("market").isNotNull()), teams)
+
+
 def name_alias(df: DataFrame, aliases: DataFrame, name_col: str = "player") -> DataFrame:
     """Replace alias spellings in `name_col` by the canonical spelling (exact match)."""
     a = aliases.select(F.col("alias").alias("_alias"), F.col("player").alias("_canonical"))
@@ -268,3 +272,10 @@ FROM props"""
 PLAYER_HISTORY_SQL = PROPS_CTES + """
 SELECT l.player, l.date, l.opp, l.pts FROM logs l
 WHERE EXISTS (SELECT 1 FROM props p WHERE p.player = l.player AND p.opp = l.opp)"""
+
+
+# Every quote with team codes: what nested documents give back when they are read.
+QUOTE_DOCUMENTS_SQL = "WITH " + QUOTES_CTES + """
+SELECT q.payload_seq, q.book_pos, q.outcome_pos, q.bookmaker, q.market_key, q.game_id, q.description, q.side AS name,
+       h.team_code AS home_team, a.team_code AS away_team, q.point, q.price
+FROM quotes q LEFT JOIN teams h ON h.team_name = q.home_team LEFT JOIN teams a ON a.team_name = q.away_team"""

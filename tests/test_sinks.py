@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from courtline.operators.settlement import grade_picks
 from courtline.sources import feeds, sinks
 
@@ -21,6 +23,16 @@ def test_keyed_json_round_trip(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_nested_json_round_trip_and_replacement(spark, scratch_dir):
+    texts = [*ODD, "null", "\\N", "\\", "\u2028", '{"a": 1}']
+    df = spark.createDataFrame([(i, a, b, b, None if i % 3 else 1.5) for i, (a, b) in enumerate(
+        [(a, b) for a in texts for b in texts] * 2)], "i int, book string, market string, t string, x double")
+    for rows in (df, df.where("i % 2 = 0")):
+        sinks.write_nested_json(rows, ("book", "market"), f"{scratch_dir}/nested", ["i"], F.floor(F.col("i") / 50))
+        back = sinks.read_nested_json(spark, f"{scratch_dir}/nested", ("book", "market"), df.schema)
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+
+
 def test_an_odd_price_costs_only_itself(spark):
     def outcome(price, point):
         return f'{{"name": "Over", "description": "A", "price": {price}, "point": {point}}}'
