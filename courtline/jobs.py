@@ -17,6 +17,7 @@ from courtline.operators import (
     rotation, settlement, similarity,
 )
 from courtline.plans import ingest
+from courtline.plans.backtest import PastSlates, plain
 from courtline.schemas import MARKETS, SUM_MARKETS
 from courtline.plans.slate import Slate
 from courtline.sources import feeds, pages, raw_logs, sinks
@@ -683,6 +684,19 @@ def daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*PICK_COLUMNS)
 
 
+def pick_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picks of every past game day, chosen with what was known before it, and how each bet ended."""
+    s = PastSlates(spark, data_dir)
+    names = {c: plain(c) for c in ("player", "team", "opp")}
+    keys = ["bookmaker", "game_id", "player", "market"]
+    chosen = store(spark, _daily_picks(s).withColumns(names), "past_picks")
+    everyone = cleaning.clean_game_logs(_lines(spark, data_dir), keep_scoreless=True, columns=MARKETS)[0]
+    props = chosen.select(*keys, "team", "opp", "line", "over", "under")
+    ended = settlement.prop_outcomes(props, read_table(spark, data_dir, "game_events"), everyone)
+    return chosen.join(ended.select(*keys, "actual", "result", F.col("over_profit").alias("profit")), keys).select(
+        *keys, "game_day", "line", "predicted", "error", "score", "odds", "actual", "result", "profit")
+
+
 def pick_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published record of every pick: game label, nested bet, odds of its side, 'n/10'."""
     return _daily_picks(Slate(spark, data_dir)).select(
