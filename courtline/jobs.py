@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions import parse
 from courtline.operators import (
-    absence, arrivals, cleaning, consistency, context, forecast, injuries, odds, ordering, picks, profiles, reports,
+    absence, arrivals, cleaning, consistency, context, forecast, injuries, odds, ordering, picks, pooled, profiles, reports,
     rotation, settlement, similarity,
 )
 from courtline.plans import ingest
@@ -636,6 +636,14 @@ def mlp_forecast(spark: SparkSession, data_dir: str, epochs: int = 10_000) -> Da
     return _forecasts(spark, data_dir, "mlp", epochs=epochs).select(*GAME_FORECAST)
 
 
+def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One boosted model per market over all players, with its error beside that of the player's own model."""
+    s = Slate(spark, data_dir)
+    teams = sorted(r.team_code for r in s.table("teams").select("team_code").collect())
+    rows = store(spark, pooled.pooled_rows(s.training(), s.serving(), teams), "pooled_rows")
+    return pooled.pooled_forecast(pooled.pooled_fit(rows), _forecasts(spark, data_dir, "boosted", s))
+
+
 def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest and boosted forecasts of each eligible prop combined by which clears its margin."""
     s = Slate(spark, data_dir)

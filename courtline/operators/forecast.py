@@ -158,15 +158,16 @@ def grouped_fit(rows: DataFrame, learner: str, params: dict | None = None, keys=
 
 
 def model_rows(training: DataFrame, serving: DataFrame, features=FEATURES, keys=KEYS,
-               seed: int = DEFAULT_SEED, weight: str | None = None) -> DataFrame:
+               seed: int = DEFAULT_SEED, weight: str | None = None, scale_on_all: bool = False) -> DataFrame:
     """Training, held-out and serving rows with scaled features and the one-hot opponent.
 
     `training` holds keys, date, opp, `features` columns and `label`;
-    `serving` keys, game_id, opp and the same feature columns. Scaling and
-    the opponent list use the training rows only.
+    `serving` keys, game_id, opp and the same feature columns. The opponent
+    list uses the training rows only, and so does scaling unless `scale_on_all`
+    adds the held-out ones.
     """
     split = holdout_split(training, keys, seed)
-    stats = scale_stats(split, features, keys)
+    stats = scale_stats(split.withColumn("is_test", F.lit(False)) if scale_on_all else split, features, keys)
     opps = training_opponents(split, keys)
 
     def vectorise(df: DataFrame) -> DataFrame:

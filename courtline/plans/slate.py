@@ -140,5 +140,5 @@ class Slate:
             first = F.min("days_since").over(Window.partitionBy("player", "market"))
             train = train.withColumn("_w", similarity.sample_weight(F.col("days_since") - first + 1))
         rows = forecast.model_rows(train, self.serving(), features,
-                                   weight="_w" if weight else None)
+                                   weight="_w" if weight else None, scale_on_all=learner == "mlp")
         return store(self.spark, forecast.grouped_fit(rows, learner, params), f"fit_{learner}")

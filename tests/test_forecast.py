@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtline.functions.learners import Boosted, Forest, Perceptron, fit_tree
-from courtline.operators import forecast
+from courtline.operators import forecast, pooled
 
 
 def _rows(spark, n, key=("P", "pts")):
@@ -105,3 +106,33 @@ def test_stump_matches_exhaustive_split_search():
     assert tree.feature[0] == f and np.isclose(tree.threshold[0], t)
     assert np.isclose(base + tree.value[tree.left[0]], left_mean)
     assert np.isclose(base + tree.value[tree.right[0]], right_mean)
+
+
+@pytest.mark.parametrize("on_all", [False, True])
+def test_scaling_on_training_rows_or_on_all(spark, on_all):
+    rows = _rows(spark, 11).withColumns({"x": F.col("mp") * F.col("mp"), "label": F.col("mp")})
+    serving = spark.createDataFrame([("P", "pts", "g", "AAA", 7.0)], "player string, market string, game_id string, opp string, x double")
+    split = {str(r.date): (r.x, r.is_test) for r in forecast.holdout_split(rows).collect()}
+    used = [x for x, test in split.values() if on_all or not test]
+    got = {r.ref: r.features[0] for r in forecast.model_rows(rows, serving, ["x"], scale_on_all=on_all).collect()}
+    for ref, (x, _) in {**split, "g": (7.0, False)}.items():
+        assert got[ref] == pytest.approx((x - np.mean(used)) / np.std(used))
+
+
+def test_pooled_model_learns_across_players(spark):
+    rng = np.random.default_rng(3)
+    start = dt.date(2024, 1, 1)
+    games = [(f"P{p}", m, start + dt.timedelta(days=d), "AAA" if d % 2 else None, float(x), 5.0 if m == "ast" else float(10 * p + x))
+             for p in range(6) for m in ("pts", "ast") for d, x in enumerate(rng.integers(0, 9, 12 if p else 1))]
+    training = spark.createDataFrame(games, "player string, market string, date date, opp string, x double, label double")
+    asked = [("P1", "pts", "g", "AAA", 4.0), ("P4", "pts", "g", "AAA", 4.0), ("new", "ast", "h", None, None), ("P1", "tpm", "g", "AAA", 1.0)]
+    serving = spark.createDataFrame(asked, "player string, market string, game_id string, opp string, x double")
+    rows = pooled.pooled_rows(training, serving, ["AAA", "BBB"], ["x"])
+    preds = pooled.pooled_fit(rows).cache()
+    own = spark.createDataFrame([("P1", "pts", 2.5)], "player string, market string, error double")
+    got = {(r.player, r.market): r for r in pooled.pooled_forecast(preds, own).collect()}
+    assert len(got) == 4 and got["P1", "tpm"].predicted is None and got["new", "ast"].predicted == pytest.approx(5.0)
+    assert got["P4", "pts"].predicted - got["P1", "pts"].predicted > 15
+    held_out = [(r.pred - r.label) ** 2 for r in preds.where("role = 'test' and player = 'P1' and market = 'pts'").collect()]
+    assert got["P1", "pts"].error == pytest.approx(np.mean(held_out) ** .5) and got["P1", "pts"].player_error == 2.5
+    assert len(held_out) == 3 and got["new", "ast"].error is None
