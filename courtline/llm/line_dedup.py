@@ -68,15 +68,17 @@ def patience_align(here: np.ndarray, there: np.ndarray, unique: np.ndarray) -> n
 
 def removed_lines(lines: np.ndarray, first_doc: np.ndarray, there: np.ndarray, unique: np.ndarray,
                   words: np.ndarray, min_words: int) -> np.ndarray:
-    """Positions of one document's shared lines in aligned blocks of at least `min_words` words."""
-    kept = np.zeros(len(lines), bool)
+    """Positions of one document's shared lines in aligned blocks of at least `min_words` words.
+
+    A block is unbroken in this document and in the one earlier document that it comes from.
+    """
+    long = [np.zeros(0, np.int64)]
     order = np.lexsort((lines, first_doc))
     for part in np.split(order, np.flatnonzero(np.diff(first_doc[order])) + 1):
-        kept[part] = patience_align(lines[part], there[part], unique[part])
-    kept = np.flatnonzero(kept)
-    blocks = np.split(kept, np.flatnonzero(np.diff(lines[kept]) > 1) + 1)
-    long = [b for b in blocks if words[b].sum() >= min_words]
-    return np.concatenate(long) if long else np.zeros(0, np.int64)
+        kept = part[patience_align(lines[part], there[part], unique[part])]
+        broken = (np.diff(lines[kept]) != 1) | (np.diff(there[kept]) != 1)
+        long += [b for b in np.split(kept, np.flatnonzero(broken) + 1) if words[b].sum() >= min_words]
+    return np.sort(np.concatenate(long))
 
 
 def worded_lines(docs: DataFrame) -> DataFrame:
@@ -199,10 +201,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_text"]), "left")
 
     def stays(line: Column, i: Column) -> Column:
-        return (F.btrim(line, F.lit(" \t\r\f")) == "") | ~F.exists("_removed", lambda lines: F.coalesce(F.get(lines, i), F.lit(False)))
+        return (F.btrim(line, F.lit(" \t\r\f")) == "") | ~F.exists(gone["_removed"], lambda lines: F.coalesce(F.get(lines, i), F.lit(False)))
 
     left = F.filter(F.split(docs["text"], "\n", -1), stays)
-    text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
+    text = F.when(gone["_removed"].isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     return joined.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 

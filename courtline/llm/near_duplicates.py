@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from courtline.llm.columns import unused_name
 from courtline.llm.components import connected_components
 from courtline.llm.text_blocks import SPACES, TextBlock, mix, text_blocks, windows
 from courtline.sources.tables import store
@@ -272,6 +273,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, with its own columns; rows that repeat doc_id and text become one."""
     kept = group_near_duplicates(docs).where("kept").select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).distinct()
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    return hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_doc"]) & (hashed["_hash"] == kept["_text"]), "left_semi").dropDuplicates(
-        ["doc_id", "_hash"]).drop("_hash")
+    name = unused_name(docs, "_hash")
+    hashed = docs.withColumn(name, F.xxhash64("text"))
+    return hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_doc"]) & (hashed[name] == kept["_text"]), "left_semi").dropDuplicates(
+        ["doc_id", name]).drop(name)

@@ -1,7 +1,7 @@
 """Tokenize documents and pack them into as few training sequences as possible.
 
 Texts become token ids in parallel tasks. The pieces are then dealt into groups of a few
-thousand documents, and each group is packed by vector best fit: every piece, longest
+thousand, and each group is packed by vector best fit: every piece, longest
 first, goes to the open sequence whose tokens, documents and attention cost it fills best.
 A group leaves at most a few sequences half empty, so the total stays within a fraction of
 a percent of one global packing while no task holds more than its group.
@@ -11,23 +11,28 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-pair vocabulary splits text before merging."""
 END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 DOCUMENT_END_ID = 0
-GROUP_DOCUMENTS = 10_000
+GROUP_PIECES = 20_000
 ROWS = 2_000
+LONG_BLANK = re.compile(r"\s{10000}")
+"""Blanks in a row that would use up the stack of the faster tokenizer."""
 
 
 @dataclass(frozen=True)
@@ -54,24 +59,34 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+@lru_cache(maxsize=1)
+def _patient_encoding(vocabulary: bytes) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_buffer(vocabulary)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None, tokens: int = 2048, keep_ids: bool = True) -> DataFrame:
     """Every document as pieces of at most `tokens` ids: doc_id, piece, start, length, ids_crc32[, ids].
 
     A document is its text's ids, then one end id; NULL and empty texts are that end id
     alone. Longer documents are cut so that only the first piece is short. `tokenizer_dir`
-    holds `byte_bpe_50k.tiktoken` and defaults to the environment's TOKENIZER_DIR.
+    holds `byte_bpe_50k.tiktoken` and the same vocabulary as `byte_bpe_50k.json`, for texts with very
+    long runs of blanks; it defaults to the environment's TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks, vocabulary = (docs.sparkSession.sparkContext.broadcast(Path(folder, f"byte_bpe_50k.{kind}").read_bytes())
+                         for kind in ("tiktoken", "json"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
+    def encode(text: str) -> list[int]:
+        if LONG_BLANK.search(text):
+            return _patient_encoding(vocabulary.value).encode(text, add_special_tokens=False).ids
+        return _encoding(ranks.value).encode(text, allowed_special="all")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             rows, ids = [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                own = np.array([*encoding.encode(text or "", allowed_special="all"), DOCUMENT_END_ID], "<u4")
+                own = np.array([*encode(text or ""), DOCUMENT_END_ID], "<u4")
                 first = len(own) % tokens or min(len(own), tokens)
                 edges = [0, *range(first, len(own) + 1, tokens)]
                 for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -124,13 +139,13 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, n_documents: int, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
+def pack_pieces(pieces: DataFrame, n_pieces: int, limits: SequenceLimits = SequenceLimits()) -> DataFrame:
     """Give every row with a `length` its sequence_id and its offset there; other columns stay.
 
-    Rows are dealt evenly by a hash of doc_id and piece, whatever document or source they
-    come from. Sequences have no gaps; their ids are unique, not consecutive.
+    `n_pieces` is about how many rows there are, or more. They are dealt evenly
+    by a hash of doc_id and piece, whatever document or source they come from. Sequences have no gaps; their ids are unique, not consecutive.
     """
-    groups = max(1, -(-n_documents // GROUP_DOCUMENTS))
+    groups = max(1, -(-n_pieces // GROUP_PIECES))
     dealt = pieces.repartition(groups, F.xxhash64("doc_id", "piece", "ids_crc32"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,4 +175,6 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, limits: Se
     as documents of their own.
     """
     pieces = token_pieces(docs, tokenizer_dir, limits.tokens, keep_ids)
-    return pack_pieces(pieces, docs.count(), limits)
+    # A token has at least one byte, so there are no more pieces than this.
+    size = docs.select(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    return pack_pieces(pieces, size[0] + size[1] // limits.tokens, limits)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame, functions as F
 
+from courtline.llm.columns import unused_name
 from courtline.llm.text_blocks import PUNCTUATION, TextBlock, text_blocks
 
 BLOCK_BYTES = 1 << 18
@@ -148,17 +149,17 @@ def train(docs: DataFrame, labels: DataFrame, p: ToxicityParameters = ToxicityPa
     return ToxicityModel(np.frombuffer(found.weights, np.float32), found.bias, p)
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All rows and columns with a column `toxicity` (0 to 1, higher: more likely toxic).
+def score_documents(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """All rows and columns with a column `name` (0 to 1, higher: more likely toxic).
 
     Only the text is looked at. NULL and empty texts and texts without words get the model's
-    bias, so repeated texts always get equal scores. An existing `toxicity` column is replaced.
+    bias, so repeated texts always get equal scores. An existing column of that name is replaced.
     """
     @F.pandas_udf("double")
     def toxicity(texts):
         return pd.Series(score(pa.array(texts, pa.string(), from_pandas=True), model))
 
-    return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
+    return docs.withColumn(name, toxicity(F.col("text").cast("string")))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame, p: ToxicityParameters = ToxicityParameters()) -> DataFrame:
@@ -171,5 +172,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, p: ToxicityParameters =
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, p: ToxicityParameters = ToxicityParameters()) -> DataFrame:
     """The documents that the classifier does not call toxic, with their own columns."""
-    return score_documents(docs.withColumnsRenamed({"toxicity": "_toxicity"}), train(docs, labels, p)).where(
-        F.col("toxicity") < p.threshold).drop("toxicity").withColumnsRenamed({"_toxicity": "toxicity"})
+    name = unused_name(docs, "toxicity")
+    return score_documents(docs, train(docs, labels, p), name).where(F.col(name) < p.threshold).drop(name)

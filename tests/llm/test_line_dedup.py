@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from courtline.llm.line_dedup import drop_repeated_passages, line_dedup_report, patience_align
@@ -35,6 +37,39 @@ def test_every_copy_of_a_passage_goes_whatever_document_has_it(spark):
     assert _texts(spark, rows) == [(1, rows[0][1]), (2, rows[1][1]), (3, "mine\n\nand\nmore")]
 
 
+def test_lines_from_different_places_are_no_passage(spark):
+    lines = [" ".join(f"u{i}{k}" for k in range(10)) for i in range(5)]
+    joined = "\n".join(lines)
+    apart = [(i, f"own {i}\n{line}\nmine {i}") for i, line in enumerate(lines)]
+    assert _texts(spark, [*apart, (9, joined)])[-1] == (9, joined)
+    assert _texts(spark, [(1, "\nother text\n".join(lines)), (9, joined)])[-1] == (9, joined)
+
+
+def _common_runs_removed(texts, min_words=25):
+    """Every line in a run of lines that also stands, as it is, in an earlier text."""
+    split = [[x for x in t.split("\n")] for t in texts]
+    out = []
+    for i, own in enumerate(split):
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                run = own[a:b]
+                if len(" ".join(run).split()) >= min_words and any(
+                        run == other[k:k + b - a] for other in split[:i] for k in range(len(other))):
+                    gone |= set(range(a, b))
+        out.append("\n".join(x for k, x in enumerate(own) if k not in gone))
+    return out
+
+
+def test_equals_brute_force(spark):
+    rng = random.Random(1)
+    lines = [" ".join(f"{chr(97 + i)}{k}" for k in range(rng.choice([1, 8, 13, 26]))) for i in range(12)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 9))) for _ in range(60)]
+    want = _common_runs_removed(texts)
+    assert [t for _, t in _texts(spark, [(i + 1, t) for i, t in enumerate(texts)])] == want
+    assert sum(a != b for a, b in zip(texts, want)) > 20
+
+
 def test_repeated_ids_rows_and_copies(spark):
     rows = [(1, A), (1, A), (2, f"{B}\nx"), (2, f"y\n{B}"), (None, C), (3, C), *((i, A) for i in range(10, 60))]
     got = _texts(spark, rows)

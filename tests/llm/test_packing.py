@@ -38,6 +38,14 @@ def test_pieces_hold_every_token(spark):
         assert at <= 2048
 
 
+def test_very_long_runs_of_blanks(spark):
+    texts = [" " * 2_000_000, "a" + " \n" * 600_000 + "b", "c" + "\t" * 9_999 + "d"]
+    rows = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for i, text in enumerate(texts):
+        pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
+        assert [t for p in pieces for t in p.ids] == _tokens(text)
+
+
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
