@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from courtline.llm.columns import unused_name
 from courtline.llm.decontaminate import drop_contaminated
 from courtline.llm.line_dedup import drop_repeated_passages
 from courtline.llm.near_duplicates import drop_near_duplicates
@@ -26,8 +27,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document of which nothing is left goes; one that had no text before stays.
     """
+    name = unused_name(docs, "_worded")
     worded = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    left = drop_repeated_passages(docs.withColumn("_worded", worded)).where(worded | ~F.col("_worded"))
+    left = drop_repeated_passages(docs.withColumn(name, worded)).where(worded | ~F.col(name))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
