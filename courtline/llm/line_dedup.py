@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from courtline.llm.text_blocks import mix, powers
+from courtline.sources.tables import store
 
 MIN_BLOCK_WORDS = 25
 """Shortest aligned block, in words, that is removed; shorter ones are common phrases or notices."""
@@ -96,13 +97,13 @@ def worded_lines(docs: DataFrame) -> DataFrame:
                        F.filter(every, lambda x: x.words > 0).alias("lines"))
 
 
-def shared_lines(docs: DataFrame) -> DataFrame:
-    """Every line that an earlier document has too, with its place in both documents.
+def shared_lines(worded: DataFrame) -> DataFrame:
+    """Of documents as `worded_lines` gives them, every line that an earlier document has too, with its place in both documents.
 
     A document is a doc_id with its text, so rows that repeat both are one document. `line`
     numbers the lines that have a word, `at` is the line's place among all lines.
     """
-    lines = worded_lines(docs).select("doc", F.posexplode("lines").alias("line", "l")).select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
+    lines = worded.select("doc", F.posexplode("lines").alias("line", "l")).select("doc", "line", "l.*").dropDuplicates(["doc", "line"])
     same = Window.partitionBy("doc", "hash")
     lines = lines.withColumns({
         "nth": F.row_number().over(same.orderBy("line")), "times": F.count(F.lit(1)).over(same)})
@@ -114,9 +115,9 @@ def shared_lines(docs: DataFrame) -> DataFrame:
         ((F.col("times") == 1) & (F.col("first.times") == 1)).alias("unique"))
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+def repeated_passages(worded: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """For documents that lose lines: doc (doc_id, text hash), and for each line whether it goes."""
-    shared = shared_lines(docs).groupBy("doc").agg(
+    shared = shared_lines(worded).groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("line", "at", "words", "first_doc", "first_line", "unique"))).alias("shared"),
         F.sum("words").alias("words")).where(F.col("words") >= min_words)
 
@@ -135,7 +136,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> Data
             yield pa.RecordBatch.from_arrays(
                 [*batch["doc"].flatten(), pa.array(gone, pa.list_(pa.bool_()))], ["doc_id", "text", "removed"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = worded.schema["doc"].dataType["doc_id"].dataType.simpleString()
     return shared.select("doc", "shared").mapInArrow(
         align, f"doc_id {kind}, text long, removed array<boolean>").where(F.size("removed") > 0)
 
@@ -154,7 +155,7 @@ def shortest_runs(words: np.ndarray, edges: np.ndarray, min_words: int) -> tuple
     return tuple(np.unique(runs, axis=0).T)
 
 
-def repeated_runs(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+def repeated_runs(worded: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """For documents with runs of lines that any earlier document has: doc_id, text hash, and which lines they span."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +180,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFram
                 masks.append(np.cumsum(change[:-1]) > 0)
             yield pa.RecordBatch.from_arrays([*batch["doc"].flatten(), pa.array(masks, pa.list_(pa.bool_()))], ["doc_id", "text", "removed"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    runs = worded_lines(docs).where(F.size("lines") > 0).mapInArrow(
+    kind = worded.schema["doc"].dataType["doc_id"].dataType.simpleString()
+    runs = worded.where(F.size("lines") > 0).mapInArrow(
         find, f"doc struct<doc_id:{kind},text:long>, run long, first int, last int")
     earliest = runs.groupBy("run").agg(F.min("doc").alias("holder"), F.max("doc").alias("other")).where("holder < other").select("run", "holder")
     return runs.join(earliest, "run").where("doc > holder").groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("spans")).mapInArrow(
@@ -196,7 +197,9 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_BLOCK_WORDS) ->
     rows that share a doc_id but not the text, the one with the smaller text hash comes
     first; rows that repeat both count as one document. A NULL doc_id is the smallest.
     """
-    gone = repeated_passages(docs, min_words).union(repeated_runs(docs, min_words)).groupBy("doc_id", "text").agg(
+    # Stored, so that texts are split into lines once and not for every step that reads them.
+    worded = store(docs.sparkSession, worded_lines(docs), "lines")
+    gone = repeated_passages(worded, min_words).union(repeated_runs(worded, min_words)).groupBy("doc_id", "text").agg(
         F.collect_list("removed")).toDF("_doc", "_text", "_removed")
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_doc"]) & (F.xxhash64(docs["text"]) == gone["_text"]), "left")
 
