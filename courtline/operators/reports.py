@@ -15,9 +15,10 @@ def first_bookmaker(picks: DataFrame) -> str | None:
 
 def write_reports(picks: DataFrame, path: str) -> None:
     """Write every bookmaker's table (CSV) and text lines, one folder per bookmaker and game day."""
-    table = pick_ops.pick_table(picks, None)
+    # One file per folder, instead of one from every task.
+    table = pick_ops.pick_table(picks, None).repartition("bookmaker", "game_day")
     (table.write.mode("overwrite").partitionBy("bookmaker", "game_day").option("header", True)
      .csv(f"{path}/tables"))
-    text = pick_ops.pick_text(picks, None)
+    text = pick_ops.pick_text(picks, None).repartition("bookmaker", "game_day")
     text.select("bookmaker", "game_day", "text").write.mode("overwrite").partitionBy("bookmaker", "game_day").text(
         f"{path}/texts")
