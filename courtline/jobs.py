@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from courtline.functions import parse
 from courtline.operators import (
-    absence, arrivals, cleaning, consistency, context, forecast, injuries, odds, ordering, picks, pooled, profiles, reports,
-    rotation, settlement, similarity,
+    absence, arrivals, cleaning, closing, consistency, context, defense, forecast, injuries, odds, ordering, picks, pooled,
+    profiles, reconcile, reports, rotation, settlement, similarity,
 )
 from courtline.plans import ingest
 from courtline.plans.backtest import PastSlates, plain
@@ -785,11 +785,53 @@ def prop_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.prop_outcomes(_props(spark, data_dir), read_table(spark, data_dir, "game_events"), logs)
 
 
+def _all_games(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The game-log history with the games in which a player made no field goal."""
+    return cleaning.clean_game_logs(_lines(spark, data_dir), keep_scoreless=True, columns=columns)[0]
+
+
+def _closing_offers(spark: SparkSession, data_dir: str, key: list[str]) -> DataFrame:
+    quotes = feeds.odds_flatten(read_table(spark, data_dir, "odds_payloads"), ("fetched_at",))
+    return closing.closing_offers(quotes, read_table(spark, data_dir, "name_aliases"),
+                                  read_table(spark, data_dir, "game_events"), key)
+
+
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pick of the sheet beside the last line that its bookmaker offered before tip-off."""
+    return closing.closing_line_value(read_table(spark, data_dir, "pick_sheet"), _closing_offers(spark, data_dir, closing.DAY_KEY),
+                                      read_table(spark, data_dir, "name_aliases"))
+
+
+def bookmaker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bookmaker and market, the chance of the over by closing prices and how often it came in."""
+    return closing.bookmaker_accuracy(_closing_offers(spark, data_dir, closing.GAME_KEY), _all_games(spark, data_dir, MARKETS))
+
+
+def defense_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each team allows opposing guards, forwards and centres in every market, and the league's mean."""
+    players = profiles.latest_team(_overridden_logs(spark, data_dir, TEAM_COLUMNS))
+    return defense.defense_by_position(_all_games(spark, data_dir, ["opp", *MARKETS]), players)
+
+
+def box_score_reconcile(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Final live box scores against the game logs, stat by stat, to find wrong values and missing games."""
+    payloads = _live_payloads(spark, data_dir)
+    return reconcile.box_score_reconcile(
+        settlement.label_stats(feeds.boxscore_flatten(payloads)), read_table(spark, data_dir, "game_events"),
+        read_table(spark, data_dir, "teams"), read_table(spark, data_dir, "name_aliases"),
+        _all_games(spark, data_dir, ["team", "opp", *reconcile.STATS]), _as_of(spark, payloads, as_of))
+
+
+def _as_of(spark: SparkSession, payloads: DataFrame, as_of: str | None) -> DataFrame:
+    """One row with the time `as_of`, by default that of the newest live snapshot."""
+    return payloads.agg(F.max("fetched_at").alias("as_of")) if as_of is None else spark.range(1).select(
+        F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+
+
 def settled_pick_grades(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Win, loss or push of every sheet pick, as a bet on over, once its game day is final."""
     payloads = _live_payloads(spark, data_dir)
-    now = payloads.agg(F.max("fetched_at").alias("as_of")) if as_of is None else spark.range(1).select(
-        F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+    now = _as_of(spark, payloads, as_of)
     sheet = read_table(spark, data_dir, "pick_sheet").select("sheet_row", "line")
     settled = settlement.settle_sheet(
         read_table(spark, data_dir, "pick_sheet"), settlement.newest_stats(settlement.with_game_day(

@@ -236,6 +236,14 @@ logs AS (
 )
 """
 
+# Needs `CLEAN_LOGS_CTE` first: the same history with the games in which a player made no field goal.
+ALL_GAMES_CTE = """, all_games AS (
+  SELECT *, pts + trb AS p_r, pts + ast AS p_a, ast + trb AS a_r, pts + trb + ast AS p_r_a
+  FROM typed WHERE date IS NOT NULL AND coalesce(player, '') <> '' AND (mp IS NULL OR mp <> 0)
+  QUALIFY row_number() OVER (PARTITION BY player, date
+                             ORDER BY batch_file DESC, rk DESC NULLS LAST, line_id DESC) = 1
+)"""
+
 CLEAN_GAME_LOGS_SQL = CLEAN_LOGS_CTE + """
 SELECT player, date, team, opp, hoa, result, gs, mp, pts, trb, ast, tpm, fg_percent, plus_minus,
        total_score, days_since, p_r_a

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from courtline.functions.parse import utc_instant
 
+UNKNOWN_PLAYER = "Unknown Player"
+"""What an athlete without a name is called."""
+
 OUTCOME = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("description", T.StringType()),
@@ -166,7 +169,7 @@ def boxscore_flatten(payloads: DataFrame) -> DataFrame:
         "payload_seq", "game_id", "fetched_at",
         F.col("team_pos").cast("int").alias("team_pos"),
         F.col("athlete_pos").cast("int").alias("athlete_pos"), "team",
-        F.coalesce("a.athlete.displayName", F.lit("Unknown Player")).alias("player"),
+        F.coalesce("a.athlete.displayName", F.lit(UNKNOWN_PLAYER)).alias("player"),
         F.col("a.stats").alias("stats"))
 
 

@@ -1,4 +1,4 @@
-"""Current offers, settled props and injury spells on small invented feeds."""
+"""Current and closing offers, settled props, defences and injury spells on small invented feeds."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from courtline.operators import injuries, odds, settlement
+from courtline.operators import closing, defense, injuries, odds, reconcile, settlement
 
 NOON = dt.datetime(2024, 1, 1, 12)
 
@@ -59,3 +60,57 @@ def test_injury_spells_end_with_a_report_that_lists_nobody(spark):
     rows = [tuple(r) for r in injuries.injury_timeline(payloads, aliases).orderBy("player", "from_seq").collect()]
     assert rows == [("A", 1, "Out", _at(0), _at(3), 2), ("A", 5, "Out", _at(4), _at(5), 1),
                     ("A", 6, "Probable", _at(5), None, 1), ("B", 1, None, _at(0), _at(3), 2)]
+
+
+def test_closing_line_is_the_last_one_before_tip_off(spark):
+    quotes = spark.createDataFrame([
+        (1, _at(0), 0, "Ann", "Over", 9.5, -110), (2, _at(1), 0, "Ann", "Over", 10.5, 100), (2, _at(1), 1, "Ann", "Under", 10.5, -200),
+        (2, _at(1), 2, "Ann", "Over", 12.5, 300), (3, _at(9), 0, "Ann", "Over", 20.5, 100)],
+        "payload_seq long, fetched_at timestamp, outcome_pos int, description string, side string, point double, price int")
+    quotes = quotes.selectExpr("*", "'g' AS game_id", "'player_points' AS market_key", "'Alpha' AS bookmaker", "0 AS book_pos")
+    aliases = spark.createDataFrame([("Ann", "Anne")], "alias string, player string")
+    events = spark.createDataFrame([("g", _at(8))], "event_id string, commence_time timestamp")
+    sheet = spark.createDataFrame(
+        [(1, "Alpha", " Ann", "pts", 9.5), (2, "Alpha", "Anne", "pts", 12.5), (3, "Beta", "Anne", "pts", 9.5), (4, "Alpha", "Anne", "ast", 9.5)],
+        "sheet_row long, bookmaker string, player string, market string, line double").withColumn("game_day", F.lit(NOON.date()))
+    rows = closing.closing_line_value(sheet, closing.closing_offers(quotes, aliases, events, closing.DAY_KEY), aliases).collect()
+    assert {r.sheet_row: (r.player, r.closed_at, r.closing_line, r.closing_over, r.closing_under, r.value) for r in rows} == {
+        1: ("Anne", _at(1), 10.5, 100, -200, 1.0), 2: ("Anne", _at(1), 10.5, 100, -200, -2.0),
+        3: ("Anne", None, None, None, None, None), 4: ("Anne", None, None, None, None, None)}
+
+    logs = spark.createDataFrame([("Anne", NOON.date(), 11)], "player string, date date, pts int").selectExpr(
+        "*", *(f"0 AS {m}" for m in settlement.MARKETS if m != "pts"))
+    (row,) = closing.bookmaker_accuracy(closing.closing_offers(quotes, aliases, events), logs).collect()
+    assert (row.market, row.offers, row.overs, row.observed, row.line_bias, row.over_profit, row.under_profit) == ("pts", 1, 1, 1.0, 0.5, 1.0, -1.0)
+    assert row.expected == pytest.approx(0.5 / (0.5 + 2 / 3))
+
+
+def test_defense_counts_games_without_a_known_position(spark):
+    rows = [("A", dt.date(2024, 1, 1), "X", 10), ("B", dt.date(2024, 1, 1), "X", 20), ("C", dt.date(2024, 1, 3), "X", 40),
+            ("A", dt.date(2024, 1, 2), "Y", 5), ("A", dt.date(2023, 7, 1), None, 90), ("A", dt.date(2024, 7, 1), "X", None)]
+    logs = spark.createDataFrame(rows, "player string, date date, opp string, pts int").selectExpr(
+        "*", *(f"0 AS {m}" for m in settlement.MARKETS if m != "pts"))
+    players = spark.createDataFrame([("A", "G"), ("B", "G"), ("C", None)], "player string, pos string")
+    guards = defense.defense_by_position(logs, players).where("market = 'pts' AND pos = 'G'").collect()
+    assert {(r.season, r.team): (r.games, r.allowed, r.league, r["rank"]) for r in guards} == {
+        (2023, "X"): (2, 15.0, 35 / 3, 2), (2023, "Y"): (1, 5.0, 35 / 3, 1), (2024, "X"): (1, 0.0, 0.0, 1)}
+
+
+def test_reconcile_takes_the_newest_snapshot_of_final_games(spark):
+    athletes = spark.createDataFrame([
+        ("g", _at(9), 1, 0, 0, "Ann", {"pts": "3"}), ("g", _at(10), 2, 0, 0, " Ann ", {"pts": "12", "trb": "4", "ast": "N/A", "tpm": "1"}),
+        ("g", _at(10), 2, 0, 1, "Anne", {"pts": "99"}), ("g", _at(10), 2, 1, 0, "Unknown Player", {"pts": "1"}),
+        ("late", _at(40), 3, 0, 0, "Ann", {"pts": "1"})],
+        "game_id string, fetched_at timestamp, payload_seq long, team_pos int, athlete_pos int, player string, stats map<string,string>")
+    events = spark.createDataFrame([("g", _at(8), "Xs", "Ys"), ("late", _at(39), "Xs", "Ys")],
+                                   "event_id string, commence_time timestamp, home_team string, away_team string")
+    teams = spark.createDataFrame([("Xs", "X"), ("Ys", "Y")], "team_name string, team_code string")
+    aliases = spark.createDataFrame([("Ann", "Anne")], "alias string, player string")
+    logs = spark.createDataFrame([("Anne", NOON.date(), "Y", "X", 12, 5, 2, None), ("Bo", NOON.date(), "X", "Y", 7, None, None, None),
+                                  ("Cy", NOON.date(), "X", "Z", 7, 7, 7, 7)],
+                                 "player string, date date, team string, opp string, pts int, trb int, ast int, tpm int")
+    now = spark.createDataFrame([(_at(40),)], "as_of timestamp")
+    rows = reconcile.box_score_reconcile(athletes, events, teams, aliases, logs, now).collect()
+    assert {(r.game_id, r.player, r.stat): (r.live, r.logged, r.status) for r in rows} == {
+        ("g", "Anne", "pts"): (12, 12, "equal"), ("g", "Anne", "trb"): (4, 5, "differs"), ("g", "Anne", "ast"): (None, 2, "log_only"),
+        ("g", "Anne", "tpm"): (1, None, "live_only"), ("g", "Bo", "pts"): (None, 7, "log_only")}
