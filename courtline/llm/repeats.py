@@ -10,18 +10,21 @@ ends on the left, where it agrees, the repeat is longer. Every occurrence gets i
 longest repeats, without pairing all occurrences.
 
 Texts that occur twice as a whole are looked at once. Other texts with a common anchor meet in
-one task, which holds about 800 bytes for each.
+one task, which holds about 800 bytes for each, so this is done for anchors with up to
+`GATHERED` occurrences. Around more frequent anchors, Spark counts the hashes of all 400-byte
+strings instead; no task holds such an anchor's texts then, however many there are.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from courtline.llm.text_blocks import TextBlock, text_blocks
 from courtline.sources.tables import store
@@ -29,6 +32,8 @@ from courtline.sources.tables import store
 LENGTH, GRAM = 400, 32
 BEFORE = LENGTH - GRAM
 """How far before its anchor a string of `LENGTH` bytes may start."""
+GATHERED = 20_000
+"""Most occurrences of an anchor whose surroundings are gathered in one task."""
 
 
 def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +107,11 @@ def extents(after: np.ndarray, rank: np.ndarray, before: np.ndarray) -> Iterator
         yield from zip(own[longer].tolist(), left[longer].tolist(), [depth] * int(longer.sum()), strict=True)
 
 
-def _anchor_places(texts: DataFrame) -> DataFrame:
-    """text_hash, gram and position (in bytes) of each text's anchors that occur anywhere else."""
+def _anchor_places(texts: DataFrame, gathered: int) -> tuple[DataFrame, DataFrame | None]:
+    """text_hash, gram and position (in bytes) of each text's anchors that occur anywhere else.
+
+    Anchors with more than `gathered` occurrences come apart from the others, None if there are none.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = np.asarray(batch["text_hash"])
@@ -116,8 +124,10 @@ def _anchor_places(texts: DataFrame) -> DataFrame:
 
     places = store(texts.sparkSession, texts.mapInArrow(find, "text_hash long, gram long, position int"), "anchors")
     place = F.struct("text_hash", "position")
-    repeated = places.groupBy("gram").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select("gram")
-    return places.join(repeated, "gram")
+    repeated = store(texts.sparkSession, places.groupBy("gram").agg(
+        F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n")).where("a <> b").select("gram", "n"), "repeated_anchors")
+    rare, frequent = repeated.where(F.col("n") <= gathered), repeated.where(F.col("n") > gathered)
+    return places.join(rare.select("gram"), "gram"), None if frequent.isEmpty() else places.join(frequent.select("gram"), "gram")
 
 
 def _surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ def _repeats(surroundings: DataFrame) -> DataFrame:
     """text_hash, start and stop (in bytes) of every repeat of at least `LENGTH` bytes."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             rows = pa.Table.from_batches([*(rest.to_batches() if rest else ()), *([batch] if batch else ())]) if rest or batch else None
             if rows is None or not rows.num_rows:
                 continue
@@ -175,19 +185,56 @@ def _repeats(surroundings: DataFrame) -> DataFrame:
         scan, "text_hash long, start int, stop int")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def _counted_repeats(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """text_hash, start and stop of every run of repeated strings around frequent anchors.
+
+    Every string of `LENGTH` bytes around such an anchor is one row with its hash. Counting them is
+    combined within tasks first, and Spark splits the join where one string is very common.
+    """
+    of_text = places.groupBy("text_hash").agg(F.collect_set("position").alias("places"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text_hashes = np.asarray(batch["text_hash"])
+            for block in text_blocks(batch["text"]):
+                rows = batch["places"].slice(block.first_row, block.n_rows)
+                text = np.repeat(np.arange(block.n_rows), np.asarray(pa.compute.list_value_length(rows)))
+                at = np.asarray(rows.flatten()) + block.starts[text]
+                near = np.zeros(len(block.data) + 1, np.int64)
+                np.add.at(near, np.maximum(at - BEFORE, block.starts[text]), 1)
+                np.add.at(near, np.minimum(at, block.starts[text + 1] - 1 - LENGTH) + 1, -1)
+                starts = np.flatnonzero(np.cumsum(near) > 0)
+                text = np.searchsorted(block.starts, starts, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(text_hashes[block.first_row + text]), pa.array((starts - block.starts[text]).astype(np.int32)),
+                     pa.array(block.span_hashes(starts, starts + LENGTH).view(np.int64))], ["text_hash", "start", "string"])
+
+    strings = store(texts.sparkSession, texts.join(of_text, "text_hash").select("text_hash", "text", "places").mapInArrow(
+        cut, "text_hash long, start int, string long"), "strings")
+    repeated = strings.groupBy("string").count().where("count > 1")
+    found = strings.join(repeated, "string", "left_semi")
+    run = F.col("start") - F.row_number().over(Window.partitionBy("text_hash").orderBy("start"))
+    return found.withColumn("run", run).groupBy("text_hash", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + LENGTH).alias("stop")).drop("run")
+
+
+def remove_repeats(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
     """Per document, what is left without its repeated strings.
 
     Gives doc_id, n_bytes, removed (start and stop of each maximal run, in UTF-8 bytes) and
     kept_sha256 of the remaining bytes. Every byte goes that lies in a string of 400 bytes
     which also starts anywhere else, in the same document or another; repeats are judged on
     the input. NULL texts count as empty. Repeated rows are copies, so all of them lose
-    their text if it has 400 bytes. Other columns are ignored.
+    their text if it has 400 bytes. Other columns are ignored. `gathered` decides how repeats
+    around an anchor are found, not which.
     """
     hashed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
     texts = hashed.groupBy("text_hash").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("copies"))
-    places = _anchor_places(hashed.select("text_hash", "text"))
-    spans = _repeats(_surroundings(texts, places)).groupBy("text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    places, frequent = _anchor_places(hashed.select("text_hash", "text"), gathered)
+    repeats = _repeats(_surroundings(texts, places))
+    if frequent is not None:
+        repeats = repeats.unionByName(_counted_repeats(texts, frequent))
+    spans = repeats.groupBy("text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -213,8 +260,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return hashed.select("doc_id", "text_hash").join(left, "text_hash").drop("text_hash")
 
 
-def repeat_report(docs: DataFrame) -> DataFrame:
+def repeat_report(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
     """Per document, how many bytes its repeated strings cover and the digest of the rest."""
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.stop - s.start)
-    return remove_repeats(docs).select(
+    return remove_repeats(docs, gathered).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

@@ -6,7 +6,9 @@ import hashlib
 import random
 from collections import Counter
 
-from courtline.llm.repeats import LENGTH, prefix_intervals, repeat_report
+import pytest
+
+from courtline.llm.repeats import GATHERED, LENGTH, prefix_intervals, repeat_report
 
 
 def _brute(texts):
@@ -21,7 +23,8 @@ def _brute(texts):
         yield len(d), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(d, gone, strict=True) if not g)).hexdigest()
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("gathered", [GATHERED, 8, 0])
+def test_equals_brute_force(spark, gathered):
     rng = random.Random(3)
 
     def text(n):
@@ -39,9 +42,9 @@ def test_equals_brute_force(spark):
         texts.append("".join(edited))
     texts.append(texts[9][100:600] + texts[9][50:550])
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, copies int")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeat_report(docs).collect()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeat_report(docs, gathered).collect()}
     assert got == dict(enumerate(_brute(texts)))
-    assert repeat_report(docs.where("false")).collect() == []
+    assert repeat_report(docs.where("false"), gathered).collect() == []
 
 
 def test_intervals_nest():
