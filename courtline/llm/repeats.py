@@ -144,7 +144,7 @@ def _surroundings(texts: DataFrame, places: DataFrame) -> DataFrame:
                      pa.array([data[max(0, p - BEFORE):p][::-1] for p in at], pa.binary()), pa.array([data[p:p + LENGTH] for p in at], pa.binary())],
                     ["text_hash", "position", "gram", "before", "after"])
 
-    return texts.join(of_text, "text_hash").select("text_hash", "text", "places").mapInArrow(
+    return texts.join(of_text, "text_hash").mapInArrow(
         cut, "text_hash long, position int, gram long, before binary, after binary")
 
 
@@ -209,8 +209,7 @@ def _counted_repeats(texts: DataFrame, places: DataFrame) -> DataFrame:
                     [pa.array(text_hashes[block.first_row + text]), pa.array((starts - block.starts[text]).astype(np.int32)),
                      pa.array(block.span_hashes(starts, starts + LENGTH).view(np.int64))], ["text_hash", "start", "string"])
 
-    strings = store(texts.sparkSession, texts.join(of_text, "text_hash").select("text_hash", "text", "places").mapInArrow(
-        cut, "text_hash long, start int, string long"), "strings")
+    strings = texts.join(of_text, "text_hash").mapInArrow(cut, "text_hash long, start int, string long")
     repeated = strings.groupBy("string").count().where("count > 1")
     found = strings.join(repeated, "string", "left_semi")
     run = F.col("start") - F.row_number().over(Window.partitionBy("text_hash").orderBy("start"))
@@ -229,6 +228,7 @@ def remove_repeats(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
     around an anchor are found, not which.
     """
     hashed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    # All joins below read the same columns of `texts`, so Spark shuffles the texts once.
     texts = hashed.groupBy("text_hash").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     places, frequent = _anchor_places(hashed.select("text_hash", "text"), gathered)
     repeats = _repeats(_surroundings(texts, places))
@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, gathered: int = GATHERED) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                     zip(*rows, strict=True), (pa.int64(), pa.int64(), kind, pa.string()), strict=True)], ["text_hash", "n_bytes", "removed", "kept_sha256"])
 
-    left = texts.join(spans, "text_hash", "left").select("text_hash", "text", "copies", "spans").mapInArrow(
+    left = texts.join(spans, "text_hash", "left").mapInArrow(
         cut, "text_hash long, n_bytes long, removed array<struct<start:int,stop:int>>, kept_sha256 string")
     return hashed.select("doc_id", "text_hash").join(left, "text_hash").drop("text_hash")
 
