@@ -76,10 +76,12 @@ def bookmaker_accuracy(closings: DataFrame, logs: DataFrame) -> DataFrame:
         return F.try_element_at(F.filter("offers", lambda o: (o.side == side) & (o.line == F.col("line")) & o.price.isNotNull()),
                                 F.lit(-1)).price
 
-    games = logs.select("player", F.col("date").alias("game_day"), F.inline(F.array(
-        *(F.struct(F.lit(m).alias("market"), F.col(m).cast("int").alias("actual")) for m in MARKETS))))
+    # The history grows with the players, but looks small to the planner while it is compressed: without
+    # the hint, all of it would pass through the driver to every executor.
+    games = logs.select("player", F.col("date").alias("game_day"), *(F.col(m).cast("int").alias(f"_{m}") for m in MARKETS)).hint("merge")
+    actual = F.coalesce(*(F.when(F.col("market") == m, F.col(f"_{m}")) for m in MARKETS))
     bets = (both.withColumns({"over": priced("over"), "under": priced("under")}).dropna(subset=["over", "under"])
-            .join(games, ["player", "game_day", "market"]).where(F.col("actual") != F.col("line")))
+            .join(games, ["player", "game_day"]).withColumn("actual", actual).where(F.col("actual") != F.col("line")))
     came_in = F.col("actual") > F.col("line")
 
     def implied(price: Column) -> Column:

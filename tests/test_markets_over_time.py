@@ -85,6 +85,15 @@ def test_closing_line_is_the_last_one_before_tip_off(spark):
     assert row.expected == pytest.approx(0.5 / (0.5 + 2 / 3))
 
 
+def test_accuracy_never_gathers_the_game_logs_in_one_place(spark, capsys):
+    # A table that the planner takes for small.
+    logs = spark.range(1).selectExpr("uuid() AS player", "DATE'2024-01-01' AS date", *(f"CAST(id AS INT) AS {m}" for m in settlement.MARKETS))
+    closings = spark.createDataFrame([], "bookmaker string, market string, player string, game_day date, "
+                                         "offers array<struct<side:string,line:double,price:int>>")
+    closing.bookmaker_accuracy(closings, logs).explain()
+    assert "SortMergeJoin [player" in capsys.readouterr().out
+
+
 def test_defense_counts_games_without_a_known_position(spark):
     rows = [("A", dt.date(2024, 1, 1), "X", 10), ("B", dt.date(2024, 1, 1), "X", 20), ("C", dt.date(2024, 1, 3), "X", 40),
             ("A", dt.date(2024, 1, 2), "Y", 5), ("A", dt.date(2023, 7, 1), None, 90), ("A", dt.date(2024, 7, 1), "X", None)]
