@@ -54,6 +54,15 @@ def test_nearest_keeps_k(spark):
     assert near.count() == 10
 
 
+def test_only_games_that_can_be_near_are_passed_on(spark):
+    logs = _logs(spark, [("P", d, "X" if d % 2 else "Y", d) for d in range(1, 25)])
+    requests = spark.createDataFrame([("P", "X", "trb"), ("P", None, "trb"), (None, "X", "trb")], "player string, opp string, stat string")
+    few, every = (similarity.centroid_distance(logs, requests, k=k) for k in (3, None))
+    assert every.count() == 24 and few.count() < 6
+    ranked = [similarity.nearest_games(d, 3).orderBy("rank").collect() for d in (few, every)]
+    assert ranked[0] == ranked[1] and len(ranked[0]) == 3
+
+
 def _brute_force_forecast(pdf, player, opp, stat, cols, k=10):
     """The similar-game forecast computed directly with pandas and NumPy."""
     g = pdf[pdf.player == player].copy()
