@@ -76,6 +76,12 @@ def test_stream_equals_batch_split_over_files(spark, scratch_dir):
     assert {r.sheet_row: r.actual for r in again.collect()} == want
 
 
+def test_stats_pass_through_the_stream_by_position(spark):
+    events, payloads, _ = _tables(spark)
+    rows = live.snapshot_rows(payloads, events).where("player = 'Ann'").orderBy("payload_seq").collect()
+    assert [r.stats for r in rows] == [_stats(12), _stats(8)]
+
+
 def test_finished_days_leave_the_stream_and_late_snapshots_still_count(spark, scratch_dir):
     events = spark.createDataFrame([(f"g{d}", TIP + dt.timedelta(days=d), "Home", "Away") for d in range(9)], EVENTS)
     landing, out, ckpt = (f"{scratch_dir}/{name}" for name in ("landing", "out", "ckpt"))
