@@ -110,3 +110,17 @@ def test_forecast_equals_brute_force(spark):
             assert got[key] is None, key
         else:
             assert math.isclose(got[key], want, rel_tol=1e-9, abs_tol=1e-9), key
+
+
+def test_only_raw_columns_of_games_are_shuffled_and_only_once(spark, capsys):
+    games = spark.createDataFrame([("P", "2024-01-01", "A", 1), ("P", "2024-01-02", "B", 2)],
+                                  "player string, date string, opp string, days_since int")
+    games = games.withColumns({c: F.col("days_since") for c in similarity.SIMILARITY_COLUMNS}).repartition(3, "date")
+    # Requests come from the same logs as the games.
+    requests = games.select("player", "opp", F.lit("pts").alias("stat"))
+    found = similarity.similar_game_forecast(games, requests)
+    assert sorted((r.opp, r.forecast, r.games) for r in found.collect()) == [("A", 1.5, 2), ("B", 1.5, 2)]
+    found.explain(mode="formatted")
+    shuffled = [part.splitlines()[1] for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part.splitlines()[0]]
+    by_player = [columns for columns in shuffled if "gmsc" in columns]
+    assert len(by_player) == 2 and not any("f_gmsc" in columns for columns in by_player)
