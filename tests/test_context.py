@@ -52,3 +52,16 @@ def test_both_routes_to_position_sums_agree(spark):
                       context.map_to_columns(maps, logs, positions).select(cols).collect())
     assert direct == via_maps
     assert {r[0] for r in direct} == {"A", "B", "C", "D"}
+
+
+def test_position_totals_of_some_players_count_everyone(spark):
+    day = dt.date(2024, 1, 1)
+    logs = spark.createDataFrame([(p, day, t, o, 5, 1, 2, 3, n) for n, (p, t, o) in enumerate(
+        [("A", "X", "Y"), ("B", "X", "Y"), ("C", "Y", "X"), ("D", "X", None), ("E", None, "X")])],
+        "player string, date date, team string, opp string, pts int, trb int, ast int, tov int, blk int")
+    positions = spark.createDataFrame([("A", "G"), ("B", "G"), ("C", "C"), ("D", "F"), ("E", "C")], "player string, pos string")
+    everyone = {r.player: r for r in context.position_totals(logs, positions).collect()}
+    some = spark.createDataFrame([("A",), ("D",)], "player string")
+    got = context.position_totals(logs, positions, sums=context.team_sums(logs, positions), players=some).collect()
+    assert {r.player: r for r in got} == {p: everyone[p] for p in ("A", "D")}
+    assert everyone["A"].teammates_points_G == 5 and everyone["A"].opponents_blocks_C == 2

@@ -136,3 +136,12 @@ def test_pooled_model_learns_across_players(spark):
     held_out = [(r.pred - r.label) ** 2 for r in preds.where("role = 'test' and player = 'P1' and market = 'pts'").collect()]
     assert got["P1", "pts"].error == pytest.approx(np.mean(held_out) ** .5) and got["P1", "pts"].player_error == 2.5
     assert len(held_out) == 3 and got["new", "ast"].error is None
+
+
+def test_games_are_shuffled_once_between_split_and_fit(spark):
+    games = _rows(spark, 11).withColumns({"x": F.col("mp"), "label": F.col("mp")})
+    serving = spark.createDataFrame([("P", "pts", "g", "AAA", 7.0)], "player string, market string, game_id string, opp string, x double")
+    fitted = forecast.grouped_fit(forecast.model_rows(games, serving, ["x"]), "boosted")
+    plan = fitted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the games and the rows to serve
+    assert fitted.where("pred is not null").count() == 4
