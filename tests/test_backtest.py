@@ -69,3 +69,15 @@ def test_later_games_change_only_how_picks_ended(spark, sf001, scratch_dir):
         if r.game_day < day:
             assert changed[k].actual == r.actual
         assert r.profit is None or r.result == "over" or r.profit == (0.0 if r.result == "push" else -1.0)
+
+
+def test_players_of_a_game_are_stored_together(spark, sf001):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        logs = PastSlates(spark, sf001).logs
+    finally:
+        spark.conf.unset(name)
+    files = logs.select("date", plain("team").alias("team"), F.input_file_name().alias("file")).distinct()
+    assert files.select("file").distinct().count() > 1
+    assert files.count() == files.select("date", "team").distinct().count()
