eligible_props: build props from the quotes once

Symptom: eligible_props spills to disk while it sorts quotes into props.
Evidence: the plan joined the props with their own hit counts, so every payload was parsed and every quote sorted twice; game logs were shuffled with all their columns. With 0.05 GB of tables and about 60 MB of working memory a task, 301 MB were spilled.
Fix: hits are counted on the validated props themselves, which go on to the screen without a join; game logs carry only the columns that are read.
Effect: at 1 GB of input CPU 1818 -> 952 s, shuffle 3.81 -> 2.33 GB, spill 1.54 -> 0.97 GB, read 1.03 -> 0.54 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 1007 -> 973 MB; at 6 GB of input CPU 9056 -> 4512 s, shuffle 32.04 -> 18.20 GB, spill 11.32 -> 6.50 GB, read 6.27 -> 3.27 GB, longest task 80 -> 94 s, peak JVM execution memory of a task 1040 -> 973 MB; with hot keys, at 1 GB of input CPU 1511 -> 981 s, shuffle 3.41 -> 2.10 GB, spill 1.62 -> 0.98 GB, read 1.03 -> 0.54 GB, longest task 38 -> 48 s, peak JVM execution memory of a task 973 -> 973 MB.

@@ -394,12 +394,12 @@ def side_hit_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def eligible(spark: SparkSession, data_dir: str, logs: DataFrame | None = None,
              props: DataFrame | None = None) -> DataFrame:
     """Eligible props; `logs` and `props` may be passed in when already computed."""
-    logs = logs if logs is not None else game_logs(spark, data_dir)
+    logs = logs if logs is not None else game_logs(spark, data_dir, CONSISTENCY_COLUMNS)
     props = props if props is not None else _props(spark, data_dir)
     aliases = read_table(spark, data_dir, "name_aliases")
     return consistency.eligible_props(
-        odds.valid_props(props),
-        consistency.hit_count(props, logs),
+        consistency.hit_count(odds.valid_props(props), logs, keys=[*odds.PROP_KEY, "reject_reason"]),
+        None,
         consistency.most_consistent(consistency.consistency_stats(logs)),
         injuries.injury_status(_injury_payloads(spark, data_dir), aliases),
         read_table(spark, data_dir, "banned_players"))

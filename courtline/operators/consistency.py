@@ -119,19 +119,25 @@ def side_hit_count(props: DataFrame, logs: DataFrame, n: int = 10, mean_games: i
         *keys, "lowered", "stat", side.alias("side"), hits.cast("int").alias("hits"))
 
 
-def eligible_props(valid: DataFrame, hits: DataFrame, top: DataFrame, injured: DataFrame,
+def eligible_props(valid: DataFrame, hits: DataFrame | None, top: DataFrame, injured: DataFrame,
                    banned: DataFrame, min_hits: int = 7) -> DataFrame:
     """Valid props on consistent, healthy, allowed players with at least `min_hits` recent hits.
 
     A player qualifies for a market when they have a row in that market's
     consistency list; anyone on the injury report (any status) or the ban
     list is left out. The 0-based consistency rank and the hits are attached.
+
+    Without `hits`, `valid` must have a `hits` column of its own. Props that are not stored
+    should come that way: joined with their hits, they would be built from the quotes twice.
     """
     keys = ["bookmaker", "game_id", "player", "market"]
     rank = consistency_rank(top)
-    return (valid.filter(F.col("reject_reason").isNull()).select(*keys)
-            .join(hits.filter(F.col("hits") >= min_hits).select(*keys, "hits"), keys)
-            .join(rank, ["market", "player"])
+    usable = valid.filter(F.col("reject_reason").isNull())
+    if hits is None:
+        counted = usable.filter(F.col("hits") >= min_hits).select(*keys, "hits").dropna(subset=keys)
+    else:
+        counted = usable.select(*keys).join(hits.filter(F.col("hits") >= min_hits).select(*keys, "hits"), keys)
+    return (counted.join(rank, ["market", "player"])
             .join(injured.select("player").distinct(), "player", "left_anti")
             .join(banned.select("player").distinct(), "player", "left_anti")
             .select(*keys, "hits", "rank"))

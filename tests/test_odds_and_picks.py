@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from courtline import jobs
 from courtline.operators import consistency, odds, picks
 
 QUOTE = ("bookmaker string, market string, game_id string, player string, side string, "
@@ -147,3 +150,21 @@ def test_side_hit_count_follows_the_mean(spark):
            for r in consistency.side_hit_count(props, logs).collect()}
     assert got == {"high": (13.33, "under", 10), "low": (13.33, "over", 10), "none": (13.33, None, 0),
                    "new": (None, "over", 0), "even": (1.1, "over", 1)}
+
+
+def test_eligible_props_are_built_from_one_read_of_the_quotes(spark, sf0001, capsys):
+    jobs.eligible_props(spark, sf0001).explain()
+    assert len(re.findall(r"FileScan parquet \[[^]]*market_key", capsys.readouterr().out)) == 1
+
+
+def test_eligible_props_with_their_own_hits_are_those_joined_with_them(spark):
+    rows = [("B", "g", "P", "pts", None, 7), ("B", "h", "P", "pts", None, 6), ("B", "i", "P", "pts", "bad_line", 9),
+            (None, "g", "P", "pts", None, 9), ("B", None, "P", "pts", None, 9), ("B", "g", None, "pts", None, 9),
+            ("B", "g", "P", "ast", None, 9), ("B", "g", "hurt", "pts", None, 9), ("B", "g", "banned", "pts", None, 9)]
+    counted = spark.createDataFrame(rows, "bookmaker string, game_id string, player string, market string, "
+                                          "reject_reason string, hits int")
+    top = spark.createDataFrame([("pts", 1, "hurt"), ("pts", 2, "banned"), ("pts", 3, "P")], "market string, pos int, player string")
+    injured, banned = (spark.createDataFrame([(name,)], "player string") for name in ("hurt", "banned"))
+    joined = consistency.eligible_props(counted.drop("hits"), counted, top, injured, banned).collect()
+    assert consistency.eligible_props(counted, None, top, injured, banned).collect() == joined
+    assert [tuple(r) for r in joined] == [("B", "g", "P", "pts", 7, 2)]
